@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import reuse
+
 
 def _get(arr: Column, i) -> Column:
     return F.get(arr, i)
@@ -136,7 +138,7 @@ def bounding_box(geometry: Column) -> Column:
 
 
 def edge_table(zones: DataFrame, id_col: str = "id", oriented: bool = False) -> DataFrame:
-    """One row per ring edge: ``id, part, ring, seq, x1, y1, x2, y2``.
+    """One row per ring edge: ``id, part, ring, seq, nedges, x1, y1, x2, y2``.
 
     Zero-length edges never occur (repeats are removed first).  With
     ``oriented`` the edges of each shell run anticlockwise and those of each
@@ -154,16 +156,18 @@ def edge_table(zones: DataFrame, id_col: str = "id", oriented: bool = False) ->
     else:
         rings = rings.withColumn("flip", F.lit(False))
     edges = rings.select(
-        "id", "part", "ring", "flip", F.posexplode(ring_edges(F.col("v"))).alias("seq", "e")
+        "id", "part", "ring", "flip", F.size("v").alias("nedges"), F.posexplode(ring_edges(F.col("v"))).alias("seq", "e")
     )
     e = F.col("e")
-    return edges.select(
+    out = edges.select(
         "id",
         "part",
         "ring",
         "seq",
+        "nedges",
         F.when(F.col("flip"), e["x2"]).otherwise(e["x1"]).alias("x1"),
         F.when(F.col("flip"), e["y2"]).otherwise(e["y1"]).alias("y1"),
         F.when(F.col("flip"), e["x1"]).otherwise(e["x2"]).alias("x2"),
         F.when(F.col("flip"), e["y1"]).otherwise(e["y2"]).alias("y2"),
     ).filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
+    return reuse(out, f"edges-{oriented}")

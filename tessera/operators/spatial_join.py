@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.geometry import edge_table
-from tessera.session import broadcast_limit
+from tessera.operators.geometry import dedupe_ring, open_ring, ring_edges
+from tessera.session import broadcast_limit, reuse
 
 DEFAULT_CELL = 2500.0
 
@@ -31,47 +31,44 @@ _ENTRY_BYTES = 64
 
 
 def zone_cell_index(zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
-    """Grid index of zones: ``cx, cy, zones array<struct<id, edges>>``."""
-    edges = edge_table(zones, oriented=False)
-    edges = edges.select(
-        "id",
-        F.struct("x1", "y1", "x2", "y2").alias("e"),
-        F.least("y1", "y2").alias("ylo"),
-        F.greatest("y1", "y2").alias("yhi"),
-        F.greatest("x1", "x2").alias("xhi"),
+    """Grid index of zones: ``cx, cy, zones array<struct<id, edges>>``.
+
+    Each zone row yields its cells directly with array functions (bands of
+    its bounding box, then x cells of each band), so the only shuffle is the
+    final grouping by cell.  The index is kept for reuse within the session.
+    """
+    edges = F.flatten(
+        F.transform("geometry", lambda poly: F.flatten(F.transform(poly, lambda r: ring_edges(open_ring(dedupe_ring(r))))))
     )
-    banded = edges.select(
+    z = zones.select("id", edges.alias("e"))
+    z = z.filter(F.size("e") > 0).select(
         "id",
         "e",
-        "xhi",
-        F.explode(
-            F.sequence(F.floor(F.col("ylo") / cell), F.floor(F.col("yhi") / cell))
-        ).alias("cy"),
+        F.array_min(F.transform("e", lambda e: F.least(e["x1"], e["x2"]))).alias("xmin"),
+        F.array_max(F.transform("e", lambda e: F.greatest(e["x1"], e["x2"]))).alias("xmax"),
+        F.array_min(F.transform("e", lambda e: F.least(e["y1"], e["y2"]))).alias("ymin"),
+        F.array_max(F.transform("e", lambda e: F.greatest(e["y1"], e["y2"]))).alias("ymax"),
     )
-    band_edges = banded.groupBy("id", "cy").agg(F.collect_list(F.struct("xhi", "e")).alias("band"))
-
-    boxes = edges.groupBy("id").agg(
-        F.min(F.least(F.col("e.x1"), F.col("e.x2"))).alias("xmin"),
-        F.max("xhi").alias("xmax"),
-        F.min("ylo").alias("ymin"),
-        F.max("yhi").alias("ymax"),
+    bands = z.select(
+        "id", "e", "xmin", "xmax",
+        F.explode(F.sequence(F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell))).alias("cy"),
     )
-    cells = boxes.select(
-        "id",
+    lo = F.col("cy") * F.lit(cell)
+    hi = (F.col("cy") + 1) * F.lit(cell)
+    bands = bands.select(
+        "id", "xmin", "xmax", "cy",
+        F.filter("e", lambda e: (F.least(e["y1"], e["y2"]) < hi) & (F.greatest(e["y1"], e["y2"]) >= lo)).alias("band"),
+    )
+    cells = bands.select(
+        "id", "cy", "band",
         F.explode(F.sequence(F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell))).alias("cx"),
-        F.floor(F.col("ymin") / cell).alias("cy0"),
-        F.floor(F.col("ymax") / cell).alias("cy1"),
     )
-    cells = cells.select("id", "cx", F.explode(F.sequence("cy0", "cy1")).alias("cy"))
-    joined = cells.join(band_edges, ["id", "cy"])
     left = F.col("cx") * F.lit(cell)
-    joined = joined.select(
-        "cx",
-        "cy",
-        "id",
-        F.transform(F.filter("band", lambda b: b["xhi"] >= left), lambda b: b["e"]).alias("edges"),
+    cells = cells.select(
+        "cx", "cy", "id", F.filter("band", lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges")
     ).filter(F.size("edges") > 0)
-    return joined.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "edges")).alias("zones"))
+    index = cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "edges")).alias("zones"))
+    return reuse(index, f"zone-cell-index-{cell}")
 
 
 def _crossing(e: Column, px: Column, py: Column) -> Column:

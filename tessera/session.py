@@ -68,3 +68,52 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_limit(spark: SparkSession) -> int:
     value = spark.conf.get(BROADCAST_LIMIT_KEY, None)
     return int(value) if value else DEFAULT_BROADCAST_LIMIT
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    The package is zipped into the shared work folder and added with
+    ``addPyFile``, which is how Python code reaches executors on a cluster.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "pyfiles")
+    staging = os.path.join(target.replace("file:", "", 1), "src")
+    shutil.copytree(pkg_dir, os.path.join(staging, "tessera"), ignore=shutil.ignore_patterns("__pycache__"))
+    archive = shutil.make_archive(os.path.join(target.replace("file:", "", 1), "tessera"), "zip", staging)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+_MEMO: dict[tuple, DataFrame] = {}
+
+
+def reuse(df: DataFrame, tag: str) -> DataFrame:
+    """Persist a derived table of fixed size (an index, an edge table) once per session.
+
+    Tables are keyed by ``tag`` and the semantic hash of their plan, so two
+    queries of one session that derive the same index from the same inputs
+    share it.  Persisted blocks lost with an executor are recomputed from
+    the plan.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, tag, df.semanticHash())
+    hit = _MEMO.get(key)
+    if hit is None:
+        hit = df.persist()
+        _MEMO[key] = hit
+    return hit
+
+
+def release_reused() -> None:
+    """Unpersist every table kept by :func:`reuse`."""
+    for df in _MEMO.values():
+        df.unpersist()
+    _MEMO.clear()
