@@ -9,6 +9,7 @@ from tessera.functions.measures import round_measures
 from tessera.model import Geography
 from tessera.operators import overlay as O
 from tessera.operators.geometry import edge_table, geometry_area
+from tessera.session import reuse
 
 
 class RefusedOverlay(ValueError):
@@ -36,14 +37,46 @@ def self_crossing_rings(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL)
     return hit.select(F.col("l_id").alias("id"), F.col("l_part").alias("part"), F.col("l_ring").alias("ring")).distinct()
 
 
+_CROSSING_CHECKS: dict[tuple, list[str]] = {}
+
+
+def crossing_zone_sample(zones: DataFrame, limit: int = 5) -> list[str]:
+    """Up to ``limit`` IDs of zones with a self-crossing ring (remembered per input within the session)."""
+    key = (zones.sparkSession.sparkContext.applicationId, zones.semanticHash())
+    if key not in _CROSSING_CHECKS:
+        _CROSSING_CHECKS[key] = [r.id for r in self_crossing_rings(zones).select("id").limit(limit).collect()]
+    return _CROSSING_CHECKS[key]
+
+
 def check_overlay(left: Geography, right: Geography) -> None:
     """Refuse unequal CRS or any self-crossing ring before an overlay starts."""
     if left.srid != right.srid:
         raise RefusedOverlay(f"{left.alias} is in SRID {left.srid} but {right.alias} is in SRID {right.srid}")
     for g in (left, right):
-        bad = self_crossing_rings(g.zones()).select("id").limit(5).collect()
+        bad = crossing_zone_sample(g.zones())
         if bad:
-            raise RefusedOverlay(f"{g.alias} has self-crossing rings in zones {[r.id for r in bad]}")
+            raise RefusedOverlay(f"{g.alias} has self-crossing rings in zones {bad}")
+
+
+def pair_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``a, b, overlap_area`` of every meeting pair.
+
+    The intersection is symmetric, so within a session the table computed for
+    one direction is reused, transposed, for the other.
+    """
+    app = left.sparkSession.sparkContext.applicationId
+    key = (app, left.semanticHash(), right.semanticHash())
+    rev = (app, right.semanticHash(), left.semanticHash())
+    if rev in _OVERLAPS:
+        t = _OVERLAPS[rev]
+        return t.select(F.col("b").alias("a"), F.col("a").alias("b"), "overlap_area")
+    if key not in _OVERLAPS:
+        pairs = O.intersecting_pairs(left, right)
+        _OVERLAPS[key] = reuse(O.intersection_area(left, right, pairs), "overlaps")
+    return _OVERLAPS[key]
+
+
+_OVERLAPS: dict[tuple, DataFrame] = {}
 
 
 def zone_areas(zones: DataFrame) -> DataFrame:
@@ -60,10 +93,9 @@ def area_overlap(left: Geography, right: Geography, min_share: float = 0.01, cli
     if checked:
         check_overlay(left, right)
     lz, rz = left.zones(), right.zones()
-    pairs = O.intersecting_pairs(lz, rz)
-    overlap = O.intersection_area(lz, rz, pairs)
+    overlap = pair_overlaps(lz, rz)
     if clip:
-        mask = O.coverage_mask(O.convex_hulls(rz))
+        mask = reuse(O.coverage_mask(reuse(O.convex_hulls(rz), "hulls")), "coverage-mask")
         original = O.clipped_area(lz, mask).select(F.col("id").alias("a"), F.col("clipped_area").alias("original_area"))
     else:
         original = zone_areas(lz).select(F.col("id").alias("a"), F.col("area").alias("original_area"))

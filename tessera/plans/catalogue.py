@@ -167,3 +167,62 @@ def diff_zone_names(spark: SparkSession, root: str) -> DataFrame:
         F.col("in_new").isNotNull(), "added"
     ).otherwise("removed")
     return j.select("name", status.alias("status"), "old_code")
+
+
+# Independent statements of some results in DuckDB SQL over the same tables.
+MINT_CODES_SQL = """
+SELECT bc_name, 'UKPARL.2025.' || code3 AS short_code, lower('uk.parl.cons.' || 'UKPARL.2025.' || code3) AS full_code
+FROM three_codes
+"""
+
+CORRECT_NAMES_SQL = """
+SELECT Official_N AS original,
+       CASE Official_N WHEN 'Cwmafon' THEN 'Cŵmafon' WHEN 'Glynfawr' THEN 'Glynfâwr' ELSE Official_N END AS name
+FROM bounds_wales
+"""
+
+NORMALISE_CONSTITUENCY_TYPE_SQL = """
+SELECT Constituen AS name, Designatio AS raw, lower(replace(Designatio, ' Constituency', '')) AS con_type FROM bounds_england
+UNION ALL
+SELECT NAME AS name, Designatio AS raw, replace(lower(Designatio), 'burgh', 'borough') AS con_type FROM bounds_scotland
+"""
+
+CLASSIFY_BY_LIST_SQL = """
+SELECT Official_N AS name,
+       CASE WHEN Official_N IN ('Caerwen East', 'Caerwen North', 'Caerwen South and Penlan', 'Caerwen West')
+            THEN 'borough' ELSE 'county' END AS con_type
+FROM bounds_wales
+UNION ALL
+SELECT Constituen AS name,
+       CASE WHEN Constituen IN ('Dunmore East', 'Dunmore North', 'Dunmore South and Mid Carrow', 'Dunmore West')
+            THEN 'borough' ELSE 'county' END AS con_type
+FROM bounds_nireland
+"""
+
+DIFF_ZONE_NAMES_SQL = """
+WITH old AS (SELECT zone_name AS name, min(zone_code) AS old_code FROM boundary_layers WHERE layer = 'PARL10' GROUP BY zone_name),
+new AS (
+  SELECT DISTINCT name FROM (
+    SELECT Constituen AS name FROM bounds_england UNION ALL SELECT NAME FROM bounds_scotland
+    UNION ALL SELECT Official_N FROM bounds_wales UNION ALL SELECT Constituen FROM bounds_nireland)
+)
+SELECT coalesce(old.name, new.name) AS name,
+       CASE WHEN old.name IS NOT NULL AND new.name IS NOT NULL THEN 'kept'
+            WHEN new.name IS NOT NULL THEN 'added' ELSE 'removed' END AS status,
+       old.old_code
+FROM old FULL OUTER JOIN new ON old.name = new.name
+"""
+
+CHECK_COUNTS_SQL = """
+WITH s AS (
+  SELECT 'England' AS g FROM bounds_england UNION ALL SELECT 'Scotland' FROM bounds_scotland
+  UNION ALL SELECT 'Wales' FROM bounds_wales UNION ALL SELECT 'Northern Ireland' FROM bounds_nireland
+), e(g, expected) AS (
+  VALUES ('England', 543), ('Scotland', 57), ('Wales', 32), ('Northern Ireland', 18), (NULL, 650)
+), o AS (
+  SELECT g, count(*) AS observed FROM s GROUP BY g UNION ALL SELECT NULL, count(*) FROM s
+)
+SELECT e.g AS "group", CAST(e.expected AS BIGINT) AS expected, CAST(coalesce(o.observed, 0) AS BIGINT) AS observed,
+       e.expected = coalesce(o.observed, 0) AS passed
+FROM e LEFT JOIN o ON e.g IS NOT DISTINCT FROM o.g
+"""

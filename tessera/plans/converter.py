@@ -209,3 +209,69 @@ def approx_postcodes_per_district(spark: SparkSession, root: str, rsd: float = 0
     return p.groupBy("admin_district_code").agg(
         F.approx_count_distinct(normalise_postcode(F.col("postcode")), rsd).alias("postcodes")
     )
+
+
+# Independent statements of some results in DuckDB SQL over the same tables.
+# Unicode white space as RE2 sees it (the same set Java's Unicode \s matches).
+_SQL_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}\x{FEFF}]"
+_SQL_VALID = r"([A-Z]{2}[0-9][A-Z]|[A-Z][0-9][A-Z]|[A-Z][0-9]|[A-Z][0-9]{2}|[A-Z]{2}[0-9]|[A-Z]{2}[0-9]{2})[0-9][A-Z]{2}"
+
+SCREEN_POSTCODES_SQL = f"""
+WITH t AS (
+  SELECT request_id, raw_text, upper(regexp_replace(raw_text, '{_SQL_WS}', '', 'g')) AS clean
+  FROM typed_postcodes
+)
+SELECT request_id, clean,
+       CASE WHEN raw_text IS NULL THEN 'missing'
+            WHEN NOT regexp_full_match(clean, '{_SQL_VALID}') THEN 'malformed'
+            WHEN starts_with(clean, 'BT') THEN 'excluded'
+            ELSE 'valid' END AS status
+FROM t
+"""
+
+TOP_TYPED_POSTCODES_SQL = f"""
+WITH firsts AS (
+  SELECT request_id, any_value(raw_text) AS raw_text FROM typed_postcodes GROUP BY request_id
+), c AS (
+  SELECT upper(regexp_replace(raw_text, '{_SQL_WS}', '', 'g')) AS clean FROM firsts
+), v AS (
+  SELECT clean, count(*) AS rows FROM c
+  WHERE regexp_full_match(clean, '{_SQL_VALID}') AND NOT starts_with(clean, 'BT')
+  GROUP BY clean
+)
+SELECT clean, rows, CAST(row_number() OVER (ORDER BY rows DESC, clean ASC) AS INTEGER) AS rank
+FROM v QUALIFY rank <= 20
+"""
+
+EXPAND_RANGE_KEYS_SQL = """
+WITH e AS (
+  SELECT block_id, CAST(generate_subscripts(postcode_keys, 1) - 1 AS INTEGER) AS pos, unnest(postcode_keys) AS d
+  FROM range_index
+)
+SELECT block_id, pos, CAST(sum(d) OVER (PARTITION BY block_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS start
+FROM e
+"""
+
+EXPAND_RANGE_VALUES_SQL = """
+WITH e AS (
+  SELECT block_id, value_values, CAST(generate_subscripts(value_key, 1) - 1 AS INTEGER) AS pos, unnest(value_key) AS vk
+  FROM range_index
+), d AS (
+  SELECT block_id, value_values, pos,
+         last_value(CASE WHEN pos < 2 OR vk <> 0 THEN vk END IGNORE NULLS)
+           OVER (PARTITION BY block_id, pos % 2 ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dv
+  FROM e
+)
+SELECT block_id, pos,
+       CASE WHEN dv - 1 >= 0 AND dv - 1 < len(value_values) THEN value_values[dv] END AS value
+FROM d
+"""
+
+DECODE_RANGE_INDEX_SQL = f"""
+WITH k AS ({EXPAND_RANGE_KEYS_SQL}), v AS ({EXPAND_RANGE_VALUES_SQL}),
+s AS (
+  SELECT k.start AS lo, arg_max_null(v.value, k.block_id * 1000000000 + k.pos) AS value
+  FROM k JOIN v USING (block_id, pos) GROUP BY k.start
+)
+SELECT lo, lead(lo) OVER (ORDER BY lo) AS hi, value FROM s
+"""

@@ -196,3 +196,10 @@ def percent_labels(spark: SparkSession, root: str) -> DataFrame:
     """Zones per boundary layer as whole percentages of all 1010 zones."""
     df = boundary_layer_all(spark, root).groupBy("layer").agg(F.count("*").alias("zones"))
     return df.select("layer", "zones", percent_label(F.col("zones"), 1010).alias("label"))
+
+
+# Independent statement of the layer labels in DuckDB SQL over the same tables.
+PERCENT_LABELS_SQL = """
+WITH z AS (SELECT layer, count(*) AS zones FROM (SELECT DISTINCT layer, zone_code FROM boundary_layers) GROUP BY layer)
+SELECT layer, zones, CAST(CAST(round_even(zones / 1010.0 * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS label FROM z
+"""

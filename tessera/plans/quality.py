@@ -102,3 +102,13 @@ def unassigned_points_report(spark: SparkSession, root: str, cell: float = DEFAU
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Independent statement of the identifier checks in DuckDB SQL over the same tables.
+CHECK_UNIQUE_SQL = """
+SELECT 'boundary_layers' AS "table", 'zone_code' AS "column", count(*) AS rows, count(DISTINCT zone_code) AS distinct_non_null,
+       count(*) = count(DISTINCT zone_code) AS passed
+FROM boundary_layers
+UNION ALL
+SELECT 'small_areas', 'area_code', count(*), count(DISTINCT area_code), count(*) = count(DISTINCT area_code) FROM small_areas
+"""
