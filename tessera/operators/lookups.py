@@ -37,7 +37,7 @@ def distinct_points(points: DataFrame) -> DataFrame:
     ).dropDuplicates()
 
 
-def with_layer_hits(points: DataFrame, geographies: list[Geography], cell: float = DEFAULT_CELL) -> DataFrame:
+def with_layer_hits(points: DataFrame, geographies: list[Geography], cell=DEFAULT_CELL) -> DataFrame:
     """Add one array column per geography (named by its alias) of containing zone IDs."""
     out = points
     for g in geographies:
@@ -52,7 +52,7 @@ def layer_lookup(hits: DataFrame, alias: str) -> DataFrame:
     return hits.select("postcode", F.explode_outer(alias).alias(alias))
 
 
-def wide_lookup(points: DataFrame, geographies: list[Geography], cell: float = DEFAULT_CELL) -> DataFrame:
+def wide_lookup(points: DataFrame, geographies: list[Geography], cell=DEFAULT_CELL) -> DataFrame:
     """One row per distinct normalised postcode and combination of its layer values.
 
     For each layer the postcode's values are the zones containing any of its

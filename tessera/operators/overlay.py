@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.geometry import edge_table, geometry_area
-from tessera.operators.spatial_join import attach_index, containing_zones, zone_cell_index
+from tessera.operators.spatial_join import DEFAULT_CELL, attach_index, containing_zones, zone_cell_index
 from tessera.session import ship_package
 
 # Width of the x buckets of the area integral and of the contact grid, in grid metres.
@@ -100,7 +100,7 @@ def ring_first_vertices(zones: DataFrame) -> DataFrame:
     return rings.select("id", F.get(F.col("r"), 0)["x"].alias("x"), F.get(F.col("r"), 0)["y"].alias("y"))
 
 
-def vertex_containment(inner: DataFrame, outer: DataFrame, cell: float = 2500.0) -> DataFrame:
+def vertex_containment(inner: DataFrame, outer: DataFrame, cell=DEFAULT_CELL) -> DataFrame:
     """``inner_id, outer_id`` where a ring's first vertex of ``inner`` lies inside ``outer``."""
     pts = ring_first_vertices(inner).withColumnRenamed("id", "inner_id")
     joined = attach_index(pts, zone_cell_index(outer, cell), "x", "y", cell)

@@ -23,20 +23,31 @@ from pyspark.sql import functions as F
 from tessera.operators.geometry import dedupe_ring, open_ring, ring_edges
 from tessera.session import broadcast_limit, reuse
 
-DEFAULT_CELL = 2500.0
+# Grid cell width and height in grid metres.  Cells are wide and low: the x
+# extent sets how often a zone's band edges are copied, the y extent how many
+# edges a band holds, and both stay small this way.
+DEFAULT_CELL = (4000.0, 2000.0)
 
-# Bytes per indexed edge and per zone entry, used to bound the broadcast size.
-_EDGE_BYTES = 40
-_ENTRY_BYTES = 64
+# Bytes per indexed edge and per zone entry in memory, used to bound the broadcast size.
+_EDGE_BYTES = 64
+_ENTRY_BYTES = 96
 
 
-def zone_cell_index(zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+def cell_size(cell) -> tuple[float, float]:
+    """``(width, height)`` of a cell given as one number (square) or a pair."""
+    if isinstance(cell, (tuple, list)):
+        return float(cell[0]), float(cell[1])
+    return float(cell), float(cell)
+
+
+def zone_cell_index(zones: DataFrame, cell=DEFAULT_CELL) -> DataFrame:
     """Grid index of zones: ``cx, cy, zones array<struct<id, edges>>``.
 
     Each zone row yields its cells directly with array functions (bands of
     its bounding box, then x cells of each band), so the only shuffle is the
     final grouping by cell.  The index is kept for reuse within the session.
     """
+    cw, ch = cell_size(cell)
     edges = F.flatten(
         F.transform("geometry", lambda poly: F.flatten(F.transform(poly, lambda r: ring_edges(open_ring(dedupe_ring(r))))))
     )
@@ -49,62 +60,71 @@ def zone_cell_index(zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
         F.array_min(F.transform("e", lambda e: F.least(e["y1"], e["y2"]))).alias("ymin"),
         F.array_max(F.transform("e", lambda e: F.greatest(e["y1"], e["y2"]))).alias("ymax"),
     )
+    z = z.withColumn("box", F.struct("xmin", "xmax", "ymin", "ymax"))
     bands = z.select(
-        "id", "e", "xmin", "xmax",
-        F.explode(F.sequence(F.floor(F.col("ymin") / cell), F.floor(F.col("ymax") / cell))).alias("cy"),
+        "id", "e", "xmin", "xmax", "box",
+        F.explode(F.sequence(F.floor(F.col("ymin") / ch), F.floor(F.col("ymax") / ch))).alias("cy"),
     )
-    lo = F.col("cy") * F.lit(cell)
-    hi = (F.col("cy") + 1) * F.lit(cell)
+    lo = F.col("cy") * F.lit(ch)
+    hi = (F.col("cy") + 1) * F.lit(ch)
     bands = bands.select(
-        "id", "xmin", "xmax", "cy",
+        "id", "xmin", "xmax", "cy", "box",
         F.filter("e", lambda e: (F.least(e["y1"], e["y2"]) < hi) & (F.greatest(e["y1"], e["y2"]) >= lo)).alias("band"),
     )
     cells = bands.select(
-        "id", "cy", "band",
-        F.explode(F.sequence(F.floor(F.col("xmin") / cell), F.floor(F.col("xmax") / cell))).alias("cx"),
+        "id", "cy", "band", "box",
+        F.explode(F.sequence(F.floor(F.col("xmin") / cw), F.floor(F.col("xmax") / cw))).alias("cx"),
     )
-    left = F.col("cx") * F.lit(cell)
+    left = F.col("cx") * F.lit(cw)
     cells = cells.select(
-        "cx", "cy", "id", F.filter("band", lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges")
+        "cx", "cy", "id", "box", F.filter("band", lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges")
     ).filter(F.size("edges") > 0)
-    index = cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "edges")).alias("zones"))
-    return reuse(index, f"zone-cell-index-{cell}")
+    index = cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "box", "edges")).alias("zones"))
+    return reuse(index, f"zone-cell-index-{cw}-{ch}")
 
 
-def _crossing(e: Column, px: Column, py: Column) -> Column:
-    d = (py - e["y1"]) * (e["x2"] - e["x1"]) - (px - e["x1"]) * (e["y2"] - e["y1"])
-    spans = (e["y1"] > py) != (e["y2"] > py)
-    return spans & (d != 0) & ((d > 0) == (e["y2"] > e["y1"]))
+# Added to the crossing count when the point lies on an edge; larger than any count.
+_ON_EDGE = 1 << 40
 
 
-def _on_edge(e: Column, px: Column, py: Column) -> Column:
+def _edge_code(e: Column, px: Column, py: Column) -> Column:
+    """``_ON_EDGE`` if the point is on edge ``e``, 1 if a rightward ray from it crosses ``e``, else 0."""
     d = (py - e["y1"]) * (e["x2"] - e["x1"]) - (px - e["x1"]) * (e["y2"] - e["y1"])
-    return (
+    on_edge = (
         (d == 0)
         & (px >= F.least(e["x1"], e["x2"]))
         & (px <= F.greatest(e["x1"], e["x2"]))
         & (py >= F.least(e["y1"], e["y2"]))
         & (py <= F.greatest(e["y1"], e["y2"]))
     )
+    crossing = ((e["y1"] > py) != (e["y2"] > py)) & ((d > 0) == (e["y2"] > e["y1"]))
+    return F.when(on_edge, F.lit(_ON_EDGE)).when(crossing, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def containing_zones(zones_col: Column, px: Column, py: Column) -> Column:
-    """IDs of the zones in an index entry that contain ``(px, py)``."""
+def _in_box(z: Column, px: Column, py: Column) -> Column:
+    b = z["box"]
+    return (px >= b["xmin"]) & (px <= b["xmax"]) & (py >= b["ymin"]) & (py <= b["ymax"])
+
 
-    def status(z):
-        crossings = F.aggregate(
-            z["edges"], F.lit(0), lambda acc, e: acc + F.when(_crossing(e, px, py), 1).otherwise(0)
-        )
-        boundary = F.exists(z["edges"], lambda e: _on_edge(e, px, py))
-        return F.struct(z["id"].alias("id"), ((crossings % 2 == 1) & ~boundary).alias("inside"))
+def _edge_sum(z: Column, px: Column, py: Column) -> Column:
+    return F.aggregate(z["edges"], F.lit(0).cast("long"), lambda acc, e: acc + _edge_code(e, px, py))
 
-    hits = F.filter(F.transform(zones_col, status), lambda s: s["inside"])
-    return F.transform(hits, lambda s: s["id"])
+
+def containing_zones(zones_col: Column, px: Column, py: Column) -> Column:
+    """IDs of the zones in an index entry that contain ``(px, py)``.
+
+    Zones whose bounding box misses the point are skipped; for the others one
+    pass over the edges yields both the crossing count and the on-edge flag.
+    """
+    near = F.filter(zones_col, lambda z: _in_box(z, px, py))
+    coded = F.transform(near, lambda z: F.struct(z["id"].alias("id"), _edge_sum(z, px, py).alias("c")))
+    return F.transform(F.filter(coded, lambda s: (s["c"] < _ON_EDGE) & (s["c"] % 2 == 1)), lambda s: s["id"])
 
 
 def boundary_hit(zones_col: Column, px: Column, py: Column) -> Column:
     """True when ``(px, py)`` lies on an edge of any zone in an index entry."""
-    return F.exists(zones_col, lambda z: F.exists(z["edges"], lambda e: _on_edge(e, px, py)))
+    near = F.filter(zones_col, lambda z: _in_box(z, px, py))
+    return F.exists(near, lambda z: _edge_sum(z, px, py) >= _ON_EDGE)
 
 
 def index_bytes(index: DataFrame) -> int:
@@ -119,7 +139,8 @@ def index_bytes(index: DataFrame) -> int:
 
 def attach_index(points: DataFrame, index: DataFrame, x: str, y: str, cell: float) -> DataFrame:
     """Left-join each point row to its cell's index entry (column ``zones``)."""
-    keyed = points.withColumn("_cx", F.floor(F.col(x) / cell)).withColumn("_cy", F.floor(F.col(y) / cell))
+    cw, ch = cell_size(cell)
+    keyed = points.withColumn("_cx", F.floor(F.col(x) / cw)).withColumn("_cy", F.floor(F.col(y) / ch))
     idx = index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
     if index_bytes(index) <= broadcast_limit(points.sparkSession):
         idx = F.broadcast(idx)
@@ -127,7 +148,7 @@ def attach_index(points: DataFrame, index: DataFrame, x: str, y: str, cell: floa
 
 
 def zone_hits(
-    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", out: str = "zones_hit", cell: float = DEFAULT_CELL
+    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", out: str = "zones_hit", cell=DEFAULT_CELL
 ) -> DataFrame:
     """Add ``out``: array of IDs of zones containing each point (empty if none)."""
     index = zone_cell_index(zones, cell)
@@ -139,7 +160,7 @@ def zone_hits(
 
 
 def assign_points(
-    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", zone_col: str = "zone", cell: float = DEFAULT_CELL
+    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", zone_col: str = "zone", cell=DEFAULT_CELL
 ) -> DataFrame:
     """Left spatial join: one row per point row and containing zone.
 

@@ -76,7 +76,7 @@ def profile_published_table(spark: SparkSession, root: str, output: str | None =
     return spark.read.parquet(f"{base}/boundary_layers.profile.parquet")
 
 
-def unassigned_points_report(spark: SparkSession, root: str, cell: float = DEFAULT_CELL) -> DataFrame:
+def unassigned_points_report(spark: SparkSession, root: str, cell=DEFAULT_CELL) -> DataFrame:
     """Points in no zone per layer, by reason (no coordinates, no position, on a boundary, outside)."""
     pts = read_table(spark, root, "postcode_points")
     pts = pts.select(

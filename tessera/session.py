@@ -13,11 +13,12 @@ BROADCAST_LIMIT_KEY = "tessera.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 
-def build_session(master: str = "local[*]", app: str = "tessera", partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", app: str = "tessera", partitions: int = 8, driver_memory: str = "12g") -> SparkSession:
     """A session configured the way the jobs expect (UTC, AQE on, UI off)."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -66,8 +67,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
+    """Largest side table broadcast: the configured limit, at most a tenth of the driver heap."""
     value = spark.conf.get(BROADCAST_LIMIT_KEY, None)
-    return int(value) if value else DEFAULT_BROADCAST_LIMIT
+    limit = int(value) if value else DEFAULT_BROADCAST_LIMIT
+    try:
+        heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
+        limit = min(limit, heap // 10)
+    except Exception:
+        pass
+    return limit
 
 
 _SHIPPED: set[str] = set()
