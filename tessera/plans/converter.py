@@ -191,13 +191,13 @@ def top_typed_postcodes(spark: SparkSession, root: str, k: int = 20) -> DataFram
 
 
 def approx_typed_postcode_share(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
-    """Share of valid typed rows per postcode district, for districts above ``min_share``.
+    """Share of valid typed rows (well formed, not excluded) per postcode district above ``min_share``.
 
     Districts are few compared with rows, so an exact grouped count with
     map-side partial aggregation is as cheap as a sketch and has no error.
     """
     t = typed_postcodes(spark, root).select(clean_postcode(F.col("raw_text")).alias("clean"))
-    t = t.filter(is_valid_postcode(F.col("clean")))
+    t = t.filter(is_valid_postcode(F.col("clean")) & ~is_excluded(F.col("clean")))
     counts = t.groupBy(postcode_district(F.col("clean")).alias("district")).agg(F.count("*").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return counts.select("district", share.alias("share")).filter(F.col("share") >= min_share)

@@ -26,6 +26,10 @@ POINT_COLUMNS = [
 ]
 POINT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in POINT_COLUMNS])
 
+# Text that never occurs in a point file, used as the CSV null marker so that a
+# quoted empty field reads as an empty string and an unquoted empty one as NULL.
+CSV_NULL = "\u0000"
+
 
 def header_names(header_path: str) -> list[str]:
     """Column names from a one-line header file, lower-cased."""
@@ -51,6 +55,7 @@ def read_point_files(spark: SparkSession, folder: str, header_path: str) -> Data
         spark.read.schema(POINT_SCHEMA)
         .option("header", False)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", CSV_NULL)
         .csv(f"{folder.rstrip('/')}/*.csv")
     )
     return df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
