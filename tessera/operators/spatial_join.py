@@ -28,9 +28,10 @@ from tessera.session import broadcast_limit, reuse
 # edges a band holds, and both stay small this way.
 DEFAULT_CELL = (4000.0, 2000.0)
 
-# Bytes per indexed edge and per zone entry in memory, used to bound the broadcast size.
-_EDGE_BYTES = 64
-_ENTRY_BYTES = 96
+# Bytes per indexed edge and per zone entry once built into a broadcast hash
+# relation (rows, arrays and the hash map around them), used to bound its size.
+_EDGE_BYTES = 160
+_ENTRY_BYTES = 256
 
 
 def cell_size(cell) -> tuple[float, float]:

@@ -67,12 +67,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """Largest side table broadcast: the configured limit, at most a tenth of the driver heap."""
+    """Largest side table broadcast: the configured limit, at most a sixteenth of the driver heap.
+
+    A broadcast is held whole on the driver while it is built and on every
+    executor while it is used, so the bound follows the smallest heap involved.
+    """
     value = spark.conf.get(BROADCAST_LIMIT_KEY, None)
     limit = int(value) if value else DEFAULT_BROADCAST_LIMIT
     try:
         heap = int(spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory())
-        limit = min(limit, heap // 10)
+        limit = min(limit, heap // 16)
     except Exception:
         pass
     return limit
@@ -105,23 +109,22 @@ _MEMO: dict[tuple, DataFrame] = {}
 
 
 def reuse(df: DataFrame, tag: str) -> DataFrame:
-    """Persist a derived table of fixed size (an index, an edge table) once per session.
+    """Materialise a derived table of fixed size (an index, an edge table) once per session.
 
     Tables are keyed by ``tag`` and the semantic hash of their plan, so two
     queries of one session that derive the same index from the same inputs
-    share it.  Persisted blocks lost with an executor are recomputed from
-    the plan.
+    share it.  The table is checkpointed into the shared checkpoint folder:
+    it survives the loss of an executor, and its short lineage lets Spark
+    release whatever the original plan held (broadcasts, shuffle files).
     """
     key = (df.sparkSession.sparkContext.applicationId, tag, df.semanticHash())
     hit = _MEMO.get(key)
     if hit is None:
-        hit = df.persist()
+        hit = cut_lineage(df)
         _MEMO[key] = hit
     return hit
 
 
 def release_reused() -> None:
-    """Unpersist every table kept by :func:`reuse`."""
-    for df in _MEMO.values():
-        df.unpersist()
+    """Forget every table kept by :func:`reuse` (their checkpoint files stay in the checkpoint folder)."""
     _MEMO.clear()
