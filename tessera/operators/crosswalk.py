@@ -9,7 +9,7 @@ from tessera.functions.measures import round_measures
 from tessera.model import Geography
 from tessera.operators import overlay as O
 from tessera.operators.geometry import edge_table, geometry_area
-from tessera.session import reuse
+from tessera.session import reuse_for
 
 
 class RefusedOverlay(ValueError):
@@ -71,14 +71,20 @@ def pair_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
         t = _OVERLAPS[rev]
         return t.select(F.col("b").alias("a"), F.col("a").alias("b"), "overlap_area")
     if key not in _OVERLAPS:
-        pairs = O.intersecting_pairs(left, right)
-        _OVERLAPS[key] = reuse(O.intersection_area(left, right, pairs), "overlaps")
+        _OVERLAPS[key] = reuse_for(
+            "overlaps", [left, right], lambda: O.intersection_area(left, right, O.intersecting_pairs(left, right))
+        )
     return _OVERLAPS[key]
 
 
 _OVERLAPS: dict[tuple, DataFrame] = {}
 
 
+def hull_mask(zones: DataFrame) -> DataFrame:
+    """Coverage mask of a layer's convex hulls, built once per session and layer."""
+    return reuse_for("hull-mask", [zones], lambda: O.coverage_mask(O.convex_hulls(zones)))
+
+
 def zone_areas(zones: DataFrame) -> DataFrame:
     return zones.select("id", geometry_area(F.col("geometry")).alias("area"))
 
@@ -95,8 +101,8 @@ def area_overlap(left: Geography, right: Geography, min_share: float = 0.01, cli
     lz, rz = left.zones(), right.zones()
     overlap = pair_overlaps(lz, rz)
     if clip:
-        mask = reuse(O.coverage_mask(reuse(O.convex_hulls(rz), "hulls")), "coverage-mask")
-        original = O.clipped_area(lz, mask).select(F.col("id").alias("a"), F.col("clipped_area").alias("original_area"))
+        clipped = reuse_for("clipped-area", [lz, rz], lambda: O.clipped_area(lz, hull_mask(rz)))
+        original = clipped.select(F.col("id").alias("a"), F.col("clipped_area").alias("original_area"))
     else:
         original = zone_areas(lz).select(F.col("id").alias("a"), F.col("area").alias("original_area"))
     j = overlap.join(original, "a", "left")

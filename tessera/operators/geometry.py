@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import reuse
+from tessera.session import reuse_for
 
 
 def _get(arr: Column, i) -> Column:
@@ -145,6 +145,10 @@ def edge_table(zones: DataFrame, id_col: str = "id", oriented: bool = False) ->
     hole clockwise, which makes the winding number the even-odd indicator; the
     area and overlay integrals need that, containment tests do not.
     """
+    return reuse_for(f"edges-{id_col}-{oriented}", [zones], lambda: _build_edges(zones, id_col, oriented))
+
+
+def _build_edges(zones: DataFrame, id_col: str, oriented: bool) -> DataFrame:
     parts = zones.select(F.col(id_col).alias("id"), F.posexplode("geometry").alias("part", "poly"))
     rings = parts.select("id", "part", F.posexplode("poly").alias("ring", "r"))
     rings = rings.select("id", "part", "ring", open_ring(dedupe_ring(F.col("r"))).alias("v"))
@@ -170,4 +174,4 @@ def edge_table(zones: DataFrame, id_col: str = "id", oriented: bool = False) ->
         F.when(F.col("flip"), e["x1"]).otherwise(e["x2"]).alias("x2"),
         F.when(F.col("flip"), e["y1"]).otherwise(e["y2"]).alias("y2"),
     ).filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
-    return reuse(out, f"edges-{oriented}")
+    return out

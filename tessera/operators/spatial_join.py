@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.geometry import dedupe_ring, open_ring, ring_edges
-from tessera.session import broadcast_limit, reuse
+from tessera.session import broadcast_limit, reuse_for
 
 # Grid cell width and height in grid metres.  Cells are wide and low: the x
 # extent sets how often a zone's band edges are copied, the y extent how many
@@ -49,6 +49,10 @@ def zone_cell_index(zones: DataFrame, cell=DEFAULT_CELL) -> DataFrame:
     final grouping by cell.  The index is kept for reuse within the session.
     """
     cw, ch = cell_size(cell)
+    return reuse_for(f"zone-cell-index-{cw}-{ch}", [zones], lambda: _build_index(zones, cw, ch))
+
+
+def _build_index(zones: DataFrame, cw: float, ch: float) -> DataFrame:
     edges = F.flatten(
         F.transform("geometry", lambda poly: F.flatten(F.transform(poly, lambda r: ring_edges(open_ring(dedupe_ring(r))))))
     )
@@ -80,8 +84,7 @@ def zone_cell_index(zones: DataFrame, cell=DEFAULT_CELL) -> DataFrame:
     cells = cells.select(
         "cx", "cy", "id", "box", F.filter("band", lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges")
     ).filter(F.size("edges") > 0)
-    index = cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "box", "edges")).alias("zones"))
-    return reuse(index, f"zone-cell-index-{cw}-{ch}")
+    return cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "box", "edges")).alias("zones"))
 
 
 # Added to the crossing count when the point lies on an edge; larger than any count.
@@ -128,14 +131,21 @@ def boundary_hit(zones_col: Column, px: Column, py: Column) -> Column:
     return F.exists(near, lambda z: _edge_sum(z, px, py) >= _ON_EDGE)
 
 
+_SIZES: dict[int, int] = {}
+
+
 def index_bytes(index: DataFrame) -> int:
-    """Upper estimate of the serialised size of a zone index."""
+    """Upper estimate of the in-memory size of a zone index (remembered per index table)."""
+    if id(index) in _SIZES:
+        return _SIZES[id(index)]
     row = index.select(
         F.sum(F.aggregate("zones", F.lit(0).cast("long"), lambda a, z: a + F.size(z["edges"]))).alias("e"),
         F.sum(F.size("zones")).alias("z"),
         F.count("*").alias("c"),
     ).first()
-    return int((row["e"] or 0) * _EDGE_BYTES + ((row["z"] or 0) + (row["c"] or 0)) * _ENTRY_BYTES)
+    size = int((row["e"] or 0) * _EDGE_BYTES + ((row["z"] or 0) + (row["c"] or 0)) * _ENTRY_BYTES)
+    _SIZES[id(index)] = size
+    return size
 
 
 def attach_index(points: DataFrame, index: DataFrame, x: str, y: str, cell: float) -> DataFrame:

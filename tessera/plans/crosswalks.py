@@ -13,7 +13,7 @@ from tessera.operators import analysis as A
 from tessera.operators import crosswalk as X
 from tessera.operators import overlay as O
 from tessera.plans.population import PopulationInputs, population_crosswalk, population_inputs
-from tessera.sources.layers import boundary_layer, load_layer, read_boundaries
+from tessera.sources.layers import load_layer
 from tessera.session import work_dir
 
 log = logging.getLogger(__name__)
@@ -85,8 +85,7 @@ def coverage_mask(spark: SparkSession, root: str, layer: str = "LAD23") -> DataF
 def clip_to_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Area of each old constituency inside the union of district hulls, with its full area."""
     left = load_layer(spark, root, "PARL10").zones()
-    mask = O.coverage_mask(O.convex_hulls(load_layer(spark, root, "LAD23").zones()))
-    clipped = O.clipped_area(left, mask)
+    clipped = O.clipped_area(left, X.hull_mask(load_layer(spark, root, "LAD23").zones()))
     full = X.zone_areas(left)
     out = clipped.join(full, "id").filter(F.col("clipped_area") > 0)
     return out.select(F.col("id").alias("zone_code"), F.least("clipped_area", "area").alias("clipped_area"), F.col("area").alias("full_area"))

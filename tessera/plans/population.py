@@ -17,7 +17,7 @@ from tessera.operators.lookups import wide_lookup
 from tessera.sources.layers import load_layer
 from tessera.sources.points import population_rows
 from tessera.sources.tables import read_table
-from tessera.session import cut_lineage, work_dir
+from tessera.session import reuse_for, work_dir
 
 
 @dataclass
@@ -28,12 +28,25 @@ class PopulationInputs:
     weights: DataFrame
 
 
-def population_inputs(spark: SparkSession, root: str, layers: tuple[str, ...]) -> PopulationInputs:
-    layers = tuple(dict.fromkeys(("SA",) + layers))
+# Layers of the shared lookup; every population job projects the columns it needs.
+LOOKUP_LAYERS = ("SA", "PARL10", "LAD23", "PARL25")
+
+
+def population_inputs(spark: SparkSession, root: str, layers: tuple[str, ...] = LOOKUP_LAYERS) -> PopulationInputs:
+    """The lookup over every layer (so all jobs of a session share one) and the weights.
+
+    Projecting the lookup onto ``postcode, sa, a, b`` and removing repeats
+    gives exactly the lookup built from those layers alone.
+    """
+    layers = tuple(dict.fromkeys(LOOKUP_LAYERS + tuple(layers)))
     geos = [load_layer(spark, root, layer) for layer in layers]
-    lookup = cut_lineage(wide_lookup(read_table(spark, root, "postcode_points"), geos))
+    points = read_table(spark, root, "postcode_points")
+    lookup = reuse_for("wide-lookup-" + "-".join(layers), [points] + [g.zones() for g in geos],
+                       lambda: wide_lookup(points, geos))
     counts = P.points_per_area(lookup, "sa")
-    weights = cut_lineage(P.point_weights(counts, population_rows(read_table(spark, root, "population"))))
+    pop = read_table(spark, root, "population")
+    weights = reuse_for("weights-" + "-".join(layers), [points, pop] + [g.zones() for g in geos],
+                        lambda: P.point_weights(counts, population_rows(pop)))
     return PopulationInputs(lookup, weights)
 
 

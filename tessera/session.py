@@ -128,3 +128,19 @@ def reuse(df: DataFrame, tag: str) -> DataFrame:
 def release_reused() -> None:
     """Forget every table kept by :func:`reuse` (their checkpoint files stay in the checkpoint folder)."""
     _MEMO.clear()
+
+
+def reuse_for(tag: str, inputs: list[DataFrame], build) -> DataFrame:
+    """Like :func:`reuse`, keyed by the inputs' plans so the derived plan is only built on a miss.
+
+    ``build`` is called with no arguments and returns the DataFrame to
+    materialise; hashing small input plans is cheaper than building and
+    hashing a large derived one.
+    """
+    spark = inputs[0].sparkSession
+    key = (spark.sparkContext.applicationId, tag) + tuple(df.semanticHash() for df in inputs)
+    hit = _MEMO.get(key)
+    if hit is None:
+        hit = cut_lineage(build())
+        _MEMO[key] = hit
+    return hit
