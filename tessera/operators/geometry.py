@@ -22,6 +22,15 @@ def _get(arr: Column, i) -> Column:
     return F.get(arr, i)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda), even inside other lambdas.
+
+    Expressions that use an array several times would otherwise repeat the
+    whole computation of that array at each use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def dedupe_ring(ring: Column) -> Column:
     """Ring with consecutive repeated vertices removed."""
     return F.filter(ring, lambda v, i: (i == 0) | (v != _get(ring, i - 1)))
@@ -29,10 +38,12 @@ def dedupe_ring(ring: Column) -> Column:
 
 def open_ring(deduped: Column) -> Column:
     """Drop the closing vertex of a de-duplicated ring when it repeats the first."""
-    n = F.size(deduped)
-    return F.when(
-        (n > 1) & (_get(deduped, n - 1) == _get(deduped, 0)), F.slice(deduped, 1, n - 1)
-    ).otherwise(deduped)
+
+    def body(d):
+        n = F.size(d)
+        return F.when((n > 1) & (_get(d, n - 1) == _get(d, 0)), F.slice(d, 1, n - 1)).otherwise(d)
+
+    return let(deduped, body)
 
 
 def next_vertices(ring: Column) -> Column:
@@ -42,13 +53,15 @@ def next_vertices(ring: Column) -> Column:
 
 def ring_edges(ring: Column) -> Column:
     """Edges ``struct(x1, y1, x2, y2)`` of an open ring, closing edge included."""
-    return F.zip_with(
-        ring,
-        next_vertices(ring),
-        lambda a, b: F.struct(
-            a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")
-        ),
-    )
+
+    def body(r):
+        return F.zip_with(
+            r,
+            next_vertices(r),
+            lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")),
+        )
+
+    return let(ring, body)
 
 
 def ring_moments(ring: Column, ox: Column, oy: Column) -> Column:

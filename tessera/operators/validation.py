@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tessera.functions.postcodes import clean_postcode, is_valid_postcode, normalise_postcode
 from tessera.model import GRID_SRID
 from tessera.operators.crosswalk import self_crossing_rings
-from tessera.operators.geometry import dedupe_ring, open_ring, ring_moments
+from tessera.operators.geometry import dedupe_ring, let, open_ring, ring_moments
 
 
 def _ring_flags(ring: Column) -> dict[str, Column]:
     n = F.size(ring)
     first, last = F.get(ring, 0), F.get(ring, n - 1)
     repeated = F.exists(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda i: (i < n) & (F.get(ring, i) == F.get(ring, i - 1)))
-    opened = open_ring(dedupe_ring(ring))
-    a2 = ring_moments(opened, F.get(opened, 0)["x"], F.get(opened, 0)["y"])["a2"]
+    a2 = let(open_ring(dedupe_ring(ring)), lambda o: ring_moments(o, F.get(o, 0)["x"], F.get(o, 0)["y"])["a2"])
     return {
         "unclosed_ring": (n > 0) & (first != last),
         "repeated_vertex": repeated,
@@ -73,17 +72,18 @@ def clean_geometry(geometry: Column) -> Column:
     The first vertex of every ring is kept where it was.
     """
 
-    def fix_ring(r, i):
-        opened = open_ring(dedupe_ring(r))
+    def fix_open(opened, i):
         a2 = ring_moments(opened, F.get(opened, 0)["x"], F.get(opened, 0)["y"])["a2"]
         want_positive = i == 0
         flip = (want_positive & (a2 < 0)) | (~want_positive & (a2 > 0))
         n = F.size(opened)
         reversed_ring = F.concat(F.slice(opened, 1, 1), F.reverse(F.slice(opened, 2, F.greatest(n - 1, F.lit(0)))))
-        oriented = F.when(flip, reversed_ring).otherwise(opened)
-        closed = F.concat(oriented, F.slice(oriented, 1, 1))
+        closed = let(F.when(flip, reversed_ring).otherwise(opened), lambda o: F.concat(o, F.slice(o, 1, 1)))
         return F.struct(closed.alias("r"), (F.size(F.array_distinct(opened)) >= 3).alias("keep"))
 
+    def fix_ring(r, i):
+        return let(open_ring(dedupe_ring(r)), lambda o: fix_open(o, i))
+
     def fix_poly(poly):
         fixed = F.transform(poly, fix_ring)
         return F.transform(F.filter(fixed, lambda s: s["keep"]), lambda s: s["r"])

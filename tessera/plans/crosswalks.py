@@ -14,6 +14,7 @@ from tessera.operators import crosswalk as X
 from tessera.operators import overlay as O
 from tessera.plans.population import PopulationInputs, population_crosswalk, population_inputs
 from tessera.sources.layers import load_layer
+from tessera.sources.tables import read_table
 from tessera.session import work_dir
 
 log = logging.getLogger(__name__)
@@ -71,8 +72,7 @@ def convex_hulls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boundary_layer_all(spark: SparkSession, root: str) -> DataFrame:
-    from tessera.sources.tables import read_table
-
+    """Every distinct zone of the boundary-layer table, both layers."""
     return read_table(spark, root, "boundary_layers").dropDuplicates(["layer", "zone_code"])
 
 
