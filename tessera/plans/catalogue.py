@@ -14,7 +14,7 @@ from tessera.operators.quality import check_required as required_check
 from tessera.operators.quality import check_unique_columns, run_checks
 from tessera.sources.points import read_code_dictionary
 from tessera.sources.tables import read_table
-from tessera.session import work_dir
+from tessera.session import reuse_for, work_dir
 
 # Expected constituencies per nation in the 2025 catalogue.
 EXPECTED_BY_NATION = {"England": 543, "Scotland": 57, "Wales": 32, "Northern Ireland": 18}
@@ -35,10 +35,11 @@ def conform_national_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The 15-column constituency catalogue (not written)."""
-    return C.build_catalogue(
-        conformed_sources(spark, root), read_code_dictionary(spark, root), read_table(spark, root, "three_codes")
-    )
+    """The 15-column constituency catalogue (not written), built once per session and input."""
+    sources = conformed_sources(spark, root)
+    dictionary = read_code_dictionary(spark, root)
+    three = read_table(spark, root, "three_codes")
+    return reuse_for("catalogue", [sources, dictionary, three], lambda: C.build_catalogue(sources, dictionary, three))
 
 
 def build_zone_catalogue(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
