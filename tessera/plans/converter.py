@@ -275,3 +275,11 @@ s AS (
 )
 SELECT lo, lead(lo) OVER (ORDER BY lo) AS hi, value FROM s
 """
+
+APPROX_TYPED_POSTCODE_SHARE_SQL = f"""
+WITH c AS (SELECT upper(regexp_replace(raw_text, '{_SQL_WS}', '', 'g')) AS clean FROM typed_postcodes),
+v AS (SELECT clean FROM c WHERE regexp_full_match(clean, '{_SQL_VALID}') AND NOT starts_with(clean, 'BT')),
+d AS (SELECT left(clean, length(clean) - 3) AS district, count(*) AS n FROM v GROUP BY 1)
+SELECT district, CAST(n AS DOUBLE) / CAST(sum(n) OVER () AS DOUBLE) AS share FROM d
+QUALIFY share >= 0.01
+"""
