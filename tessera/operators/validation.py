@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.postcodes import clean_postcode, is_valid_postcode, normalise_postcode
@@ -47,7 +47,10 @@ def ring_problems(zones: DataFrame) -> DataFrame:
 
 def id_problems(df: DataFrame, id_col: str, srid_col: str | None) -> DataFrame:
     """``id, problem`` for missing IDs, IDs on more than one row, and a CRS other than the grid."""
-    counted = df.withColumn("_n", F.count("*").over(Window.partitionBy(id_col)))
+    # Row counts per ID come from a grouped count joined back, so a very frequent ID
+    # is pre-aggregated map-side instead of gathered into one window partition.
+    per_id = df.groupBy(F.col(id_col).alias("_id")).agg(F.count("*").alias("_n"))
+    counted = df.join(per_id, df[id_col].eqNullSafe(per_id["_id"]), "left").drop("_id")
     probs = F.array_compact(
         F.array(
             F.when(F.col(id_col).isNull(), F.lit("null_id")),
