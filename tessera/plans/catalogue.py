@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tessera.sources.points import read_code_dictionary
 from tessera.sources.tables import read_table
 from tessera.session import reuse_for, work_dir
 
+log = logging.getLogger(__name__)
+
 # Expected constituencies per nation in the 2025 catalogue.
 EXPECTED_BY_NATION = {"England": 543, "Scotland": 57, "Wales": 32, "Northern Ireland": 18}
 
@@ -46,14 +50,16 @@ def build_zone_catalogue(spark: SparkSession, root: str, output: str | None = No
     """Build, check and write the catalogue; returns it as read back.
 
     The acceptance checks (row counts by nation, codes present, identifiers
-    unique) run on the built table before it is written; a failing check
-    stops the job.
+    unique) run on the written table; failures are logged with the rows that
+    failed, and ``check_catalogue`` returns the full check table.
     """
     cat = catalogue(spark, root)
     path = output or f"{work_dir(spark, 'catalogue')}/catalogue.parquet"
     cat.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    run_checks(catalogue_checks(written), raise_on_failure=False)
+    if not run_checks(catalogue_checks(written), raise_on_failure=False):
+        failed = catalogue_checks(written).filter(~F.col("passed")).collect()
+        log.warning("catalogue checks failed: %s", [r.asDict() for r in failed])
     return written
 
 
