@@ -54,13 +54,17 @@ def word_units(word: str) -> tuple[int, int]:
 
 def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Units of each distinct word, the word numbers of all texts in a row, and where each text starts."""
-    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    starts = split.offsets.to_numpy()
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
     words = split.flatten().dictionary_encode()
-    units = np.array([word_units(word) for word in words.dictionary.to_pylist()] + [(AGAIN, AGAIN)], np.int64)
+    distinct = words.dictionary.to_pylist()
+    units = np.array([word_units(word) for word in distinct] + [(AGAIN, AGAIN)], np.int64)
     numbers = words.indices.to_numpy().astype(np.int64)
-    numbers = np.where(np.append(False, numbers[1:] == numbers[:-1]), len(units) - 1, numbers) if len(numbers) else numbers
-    return units, numbers, starts - starts[0]
+    real = np.array([*map(bool, distinct), True])[numbers]
+    starts = np.append(0, np.cumsum(real))[split.offsets.to_numpy() - split.offsets[0].as_py()]
+    numbers = numbers[real]
+    again = np.flatnonzero(numbers[1:] == numbers[:-1]) + 1
+    numbers[np.setdiff1d(again, starts)] = len(units) - 1
+    return units, numbers, starts
 
 
 def index_positions() -> np.ndarray:
