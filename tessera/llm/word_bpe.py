@@ -27,9 +27,13 @@ from pyspark.sql import functions as F
 
 from tessera.llm.lexicon import Lexicon, write_lexicon
 from tessera.llm.texts import map_slices
+from tessera.session import cut_lineage
 
-LEXICON_WORDS = 200_000
-CACHED_WORDS = 300_000
+# Upper bounds of the words in the lexicon, and of other words that a worker remembers.
+LEXICON_WORDS = 400_000
+CACHED_WORDS = 400_000
+# Steps in which word counts are told apart when the most frequent are chosen, for each doubling.
+COUNT_STEPS = 16
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 # str.split also splits at these four control characters, which the vocabulary treats as text.
@@ -57,6 +61,7 @@ class WordBpe:
         model = data["model"]
         self.suffix = model["end_of_word_suffix"]
         self.vocab: dict[str, int] = model["vocab"]
+        self.coded = {token: number.to_bytes(4, "little") for token, number in self.vocab.items()}
         merges = (tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"])
         self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.special = {token["content"]: token["id"] for token in data["added_tokens"]}
@@ -107,7 +112,7 @@ class WordBpe:
                     heapq.heappush(queue, (ranks[new], at, new))
             if left[at] >= 0 and (new := (symbols[left[at]], symbols[at])) in ranks:
                 heapq.heappush(queue, (ranks[new], left[at], new))
-        return np.array([self.vocab[s] for s in symbols if s in self.vocab], "<u4").tobytes()
+        return b"".join([self.coded[symbol] for symbol in symbols if symbol in self.coded])
 
 
 def read_spec(path: str) -> str:
@@ -116,7 +121,11 @@ def read_spec(path: str) -> str:
 
 
 def frequent_words(docs: DataFrame, spec: str, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent normalised words of all texts, counted over the whole table."""
+    """The most frequent normalised words of all texts, at most ``limit``.
+
+    Words are counted over the whole table.  Their counts fall into a few
+    hundred steps, and as many of the top steps are taken as fit the limit.
+    """
 
     def build():
         bpe = WordBpe(spec)
@@ -127,9 +136,21 @@ def frequent_words(docs: DataFrame, spec: str, limit: int = LEXICON_WORDS) -> li
 
         return one
 
-    counted = map_slices(docs.select("text"), build, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [row.word for row in top.select("word").toLocalIterator()]
+    counts = map_slices(docs.select("text"), build, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = cut_lineage(counts.select("word", F.floor(F.log2("n") * COUNT_STEPS).cast("int").alias("step")))
+    lowest, total = None, 0
+    for step, words in sorted(counted.groupBy("step").count().collect(), reverse=True):
+        total += words
+        if total > limit:
+            break
+        lowest = step
+    return [row.word for row in counted.where(F.col("step") >= lowest).select("word").collect()] if lowest is not None else []
+
+
+@lru_cache(1)
+def word_coder(spec: str, lexicon: str) -> tuple[WordBpe, Lexicon, dict[str, bytes]]:
+    """Vocabulary, lexicon and remembered words, kept while a worker runs tasks of the same job."""
+    return WordBpe(spec), Lexicon(SparkFiles.get(lexicon)), {}
 
 
 def ship_lexicon(docs: DataFrame, spec: str, limit: int = LEXICON_WORDS) -> str:
@@ -160,9 +181,7 @@ def _encode(docs: DataFrame, vocabulary: str, lexicon_words: int, with_text: boo
     name = ship_lexicon(docs, spec, lexicon_words)
 
     def build():
-        bpe = WordBpe(spec)
-        lexicon = Lexicon(SparkFiles.get(name))
-        known: dict[str, bytes] = {}
+        bpe, lexicon, known = word_coder(spec, name)
 
         def one(batch: pa.RecordBatch) -> Iterator[dict]:
             texts = [bpe.words(text or "") for text in batch.column(1).to_pylist()]
