@@ -25,8 +25,9 @@ from tessera.session import cut_lineage, work_dir
 
 # Bins of a sketch, in bands of so many bins: a pair at 80 % similarity shares a band with probability 0.99995.
 BINS, BAND = 125, 5
-# How far an estimate from 125 bins may lie below the threshold: four standard errors.
-SLACK = 0.15
+# Bins of the finer sketches that decide which remaining pairs are worth a full comparison, and how far such an
+# estimate may lie below the threshold: four standard errors.
+FINE_BINS, SLACK = 1000, 0.05
 # Documents verified against one copy of their pivot, and compared with one another in one block.
 STAR, BLOCK = 256, 512
 # Pivots that each document of a large group is compared with.
@@ -94,7 +95,7 @@ def sketch(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the shingle set, band keys, and the sketch in short form."""
+    """doc_id, n_shingles, digest of the shingle set, and band keys."""
 
     def build():
         def one(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -103,18 +104,16 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
             bands = np.zeros((len(sets), BINS // BAND), np.uint64)
             for k in range(BAND):
                 bands = mix(bands * FACTOR + table[:, k::BAND])
-            short = mix(table).astype(np.uint16)
             yield {
                 "doc_id": batch.column(0),
                 "n_shingles": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 "bands": list(bands.view(np.int64)),
-                "sketch": [row.tobytes() for row in short],
             }
 
         return one
 
-    schema = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"
+    schema = "doc_id long, n_shingles long, digest binary, bands array<long>"
     return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), build, schema)
 
 
@@ -152,15 +151,31 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return led.mapInArrow(compare, "a long, b long")
 
 
-def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+def fine_sketches(texts: DataFrame, words: int) -> DataFrame:
+    """id, n_shingles and a sketch of ``FINE_BINS`` bytes of each text."""
+
+    def build():
+        def one(batch: pa.RecordBatch) -> Iterator[dict]:
+            sets = shingle_sets(batch.column(1), words)
+            short = mix(sketch(sets, FINE_BINS)).astype(np.uint8)
+            yield {"id": batch.column(0), "n_shingles": [len(s) for s in sets], "sketch": [row.tobytes() for row in short]}
+
+        return one
+
+    return map_slices(texts.select("doc_id", "text"), build, "id long, n_shingles long, sketch binary")
+
+
+def open_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs that share a band but no component yet, and whose sketches allow the wanted similarity."""
     keys = ["band", "key"]
     mixed = members.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select(*keys)
-    blocks = pair_blocks(members.join(mixed, keys), keys, "id", BLOCK)
+    unsettled = cut_lineage(members.join(mixed, keys))
+    compared = texts.join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    blocks = pair_blocks(unsettled.join(fine_sketches(compared, words), "id"), keys, "id", BLOCK)
 
     def compare(block: pa.Table) -> pa.Table:
         ids, component, sizes, parts = (block[name].to_numpy() for name in ("id", "component", "n_shingles", "part"))
-        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint16).reshape(len(ids), -1)
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
         across = len(set(parts.tolist())) > 1
         a, b = [], []
         for k in range(len(ids) - 1):
@@ -192,9 +207,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     path = work_dir(spark, "sketches")
     sketch_documents(docs, words).write.parquet(path)
     sketches = spark.read.parquet(path)
-    classes = sketches.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    first = sketches.join(classes.select("digest", "id"), "digest").where("doc_id = id").dropDuplicates(["id"])
-    members = first.select("id", F.posexplode("bands").alias("band", "key"))
+    classes = sketches.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("id"), F.min("bands").alias("bands"))
+    members = classes.select("id", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").count().where("count > 1").select("band", "key")
     members = cut_lineage(members.join(shared, ["band", "key"]))
 
@@ -209,11 +223,11 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     links = cut_lineage(confirm(cut_lineage(stars), texts, words, percent))
     components = connected_components(links)
     settled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = cut_lineage(open_pairs(settled.join(first.select("id", "n_shingles", "sketch"), "id"), percent))
+    rest = cut_lineage(open_pairs(settled, texts, words, percent))
     if not rest.isEmpty():
         components = connected_components(links.unionByName(confirm(rest, texts, words, percent)))
 
-    joined = sketches.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").join(components, "id", "left")
+    joined = sketches.select("doc_id", "n_shingles", "digest").join(classes.select("digest", "id"), "digest", "left").join(components, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
