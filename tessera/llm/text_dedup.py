@@ -165,18 +165,23 @@ def fine_sketches(texts: DataFrame, words: int) -> DataFrame:
     return map_slices(texts.select("doc_id", "text"), build, "id long, n_shingles long, sketch binary")
 
 
-def open_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs that share a band but no component yet, and whose sketches allow the wanted similarity."""
+def open_pairs(members: DataFrame, bands: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs that share a band but no component yet, and whose sketches allow the wanted similarity.
+
+    ``bands`` has all band keys of each id, so that a pair only comes from the first band it shares.
+    """
     keys = ["band", "key"]
     mixed = members.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select(*keys)
     unsettled = cut_lineage(members.join(mixed, keys))
     compared = texts.join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-    blocks = pair_blocks(unsettled.join(fine_sketches(compared, words), "id"), keys, "id", BLOCK)
+    details = fine_sketches(compared, words).join(bands, "id")
+    blocks = pair_blocks(unsettled.join(details, "id"), keys, "id", BLOCK)
 
     def compare(block: pa.Table) -> pa.Table:
         ids, component, sizes, parts = (block[name].to_numpy() for name in ("id", "component", "n_shingles", "part"))
         sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(ids), -1)
         across = len(set(parts.tolist())) > 1
+        earlier = block["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[:, : block["band"][0].as_py()]
         a, b = [], []
         for k in range(len(ids) - 1):
             rest = slice(k + 1, None)
@@ -184,11 +189,12 @@ def open_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -
             near &= (parts[rest] != parts[k]) | (not across)
             at = np.flatnonzero(near) + k + 1
             at = at[(sketches[at] == sketches[k]).mean(1) >= percent / 100 - SLACK]
+            at = at[(earlier[at] != earlier[k]).all(1)]
             a.append(np.minimum(ids[at], ids[k]))
             b.append(np.maximum(ids[at], ids[k]))
         return pa.table({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
 
-    return blocks.groupBy(*keys, "low", "high").applyInArrow(compare, "a long, b long").distinct()
+    return blocks.groupBy(*keys, "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -223,7 +229,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     links = cut_lineage(confirm(cut_lineage(stars), texts, words, percent))
     components = connected_components(links)
     settled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = cut_lineage(open_pairs(settled, texts, words, percent))
+    rest = cut_lineage(open_pairs(settled, classes.select("id", "bands"), texts, words, percent))
     if not rest.isEmpty():
         components = connected_components(links.unionByName(confirm(rest, texts, words, percent)))
 
