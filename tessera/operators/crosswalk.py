@@ -37,47 +37,32 @@ def self_crossing_rings(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL)
     return hit.select(F.col("l_id").alias("id"), F.col("l_part").alias("part"), F.col("l_ring").alias("ring")).distinct()
 
 
-_CROSSING_CHECKS: dict[tuple, list[str]] = {}
-
-
-def crossing_zone_sample(zones: DataFrame, limit: int = 5) -> list[str]:
-    """Up to ``limit`` IDs of zones with a self-crossing ring (remembered per input within the session)."""
-    key = (zones.sparkSession.sparkContext.applicationId, zones.semanticHash())
-    if key not in _CROSSING_CHECKS:
-        _CROSSING_CHECKS[key] = [r.id for r in self_crossing_rings(zones).select("id").limit(limit).collect()]
-    return _CROSSING_CHECKS[key]
-
-
 def check_overlay(left: Geography, right: Geography) -> None:
-    """Refuse unequal CRS or any self-crossing ring before an overlay starts."""
-    if left.srid != right.srid:
-        raise RefusedOverlay(f"{left.alias} is in SRID {left.srid} but {right.alias} is in SRID {right.srid}")
+    """Refuse different CRS, repeated zone IDs or self-crossing rings before an overlay starts; names every such zone."""
+    srids = {g.srid for g in (left, right)}
+    for g in (left, right):
+        if "srid" in g.df.columns:
+            srids |= {row.srid for row in g.df.select("srid").distinct().collect()}
+    if len(srids) > 1:
+        raise RefusedOverlay(f"{left.alias} and {right.alias} mix the SRIDs {sorted(srids, key=str)}")
     for g in (left, right):
-        bad = crossing_zone_sample(g.zones())
-        if bad:
-            raise RefusedOverlay(f"{g.alias} has self-crossing rings in zones {bad}")
+        repeated = [row.id for row in g.zones().groupBy("id").count().where("count > 1").orderBy("id").collect()]
+        if repeated:
+            raise RefusedOverlay(f"{g.alias} has repeated zone IDs {repeated}")
+        rings = reuse_for("self-crossing", [g.zones()], lambda: self_crossing_rings(g.zones()))
+        crossing = [row.id for row in rings.select("id").distinct().orderBy("id").collect()]
+        if crossing:
+            raise RefusedOverlay(f"{g.alias} has self-crossing rings in zones {crossing}")
 
 
 def pair_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
     """``a, b, overlap_area`` of every meeting pair.
 
-    The intersection is symmetric, so within a session the table computed for
-    one direction is reused, transposed, for the other.
+    The intersection is symmetric, so both directions share one table.
     """
-    app = left.sparkSession.sparkContext.applicationId
-    key = (app, left.semanticHash(), right.semanticHash())
-    rev = (app, right.semanticHash(), left.semanticHash())
-    if rev in _OVERLAPS:
-        t = _OVERLAPS[rev]
-        return t.select(F.col("b").alias("a"), F.col("a").alias("b"), "overlap_area")
-    if key not in _OVERLAPS:
-        _OVERLAPS[key] = reuse_for(
-            "overlaps", [left, right], lambda: O.intersection_area(left, right, O.intersecting_pairs(left, right))
-        )
-    return _OVERLAPS[key]
-
-
-_OVERLAPS: dict[tuple, DataFrame] = {}
+    if left.semanticHash() > right.semanticHash():
+        return pair_overlaps(right, left).select(F.col("b").alias("a"), F.col("a").alias("b"), "overlap_area")
+    return reuse_for("overlaps", [left, right], lambda: O.intersection_area(left, right, O.intersecting_pairs(left, right)))
 
 
 def hull_mask(zones: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ DEFAULT_BUCKET = 5000.0
 DEFAULT_CONTACT_CELL = 5000.0
 # Width of the vertical strips in which the coverage mask is swept.
 DEFAULT_STRIP = 20000.0
-# Areas smaller than this (squared units) are rounding residue and reported as 0.
-AREA_EPSILON = 1e-6
+# An area below this share of the terms it was summed from is rounding residue and reported as 0.
+AREA_EPSILON = 1e-14
 
 
 # ---------------------------------------------------------------- contact
@@ -166,10 +166,12 @@ def edge_pair_area(left: DataFrame, right: DataFrame, pairs: DataFrame, width: f
     lp = l.join(pairs.select(F.col("a").alias("l_id"), F.col("b").alias("r_id")), "l_id")
     j = lp.join(r, ["r_id", "_bx"])
     keep, value = pair_integral("l_", "r_", width)
-    sums = j.filter(keep).groupBy(F.col("l_id").alias("a"), F.col("r_id").alias("b")).agg(F.sum(value).alias("_area"))
+    sums = j.filter(keep).groupBy(F.col("l_id").alias("a"), F.col("r_id").alias("b")).agg(
+        F.sum(value).alias("_area"), F.sum(F.abs(value)).alias("_terms")
+    )
     out = pairs.join(sums, ["a", "b"], "left")
     area = F.coalesce(F.col("_area"), F.lit(0.0))
-    return out.select("a", "b", F.when(F.abs(area) < AREA_EPSILON, F.lit(0.0)).otherwise(area).alias("overlap_area"))
+    return out.select("a", "b", F.when(F.abs(area) <= AREA_EPSILON * F.col("_terms"), F.lit(0.0)).otherwise(area).alias("overlap_area"))
 
 
 def intersection_area(left: DataFrame, right: DataFrame, pairs: DataFrame | None = None, width: float = DEFAULT_BUCKET) -> DataFrame:

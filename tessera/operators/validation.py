@@ -9,6 +9,7 @@ from tessera.functions.postcodes import clean_postcode, is_valid_postcode, norma
 from tessera.model import GRID_SRID
 from tessera.operators.crosswalk import self_crossing_rings
 from tessera.operators.geometry import dedupe_ring, let, open_ring, ring_moments
+from tessera.session import cut_lineage
 
 
 def _ring_flags(ring: Column) -> dict[str, Column]:
@@ -64,8 +65,10 @@ def id_problems(df: DataFrame, id_col: str, srid_col: str | None) -> DataFrame:
 def validate_layer(df: DataFrame, layer: str, id_col: str, srid_col: str | None) -> DataFrame:
     """``layer, zone_id, problem`` for one boundary layer."""
     ids = id_problems(df, id_col, srid_col)
-    zones = df.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "geometry").dropDuplicates(["id"])
-    rings = ring_problems(zones)
+    # Every row is checked under a number of its own, whether or not its ID is missing or repeated.
+    rows = cut_lineage(df.select(F.monotonically_increasing_id().cast("string").alias("row"), F.col(id_col).alias("id"), "geometry"))
+    found = ring_problems(rows.select(F.col("row").alias("id"), "geometry")).withColumnRenamed("id", "row")
+    rings = found.join(rows.select("row", "id"), "row").select("id", "problem")
     return ids.unionByName(rings).distinct().select(F.lit(layer).alias("layer"), F.col("id").alias("zone_id"), "problem")
 
 

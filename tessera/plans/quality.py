@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +41,10 @@ def check_allowed(spark: SparkSession, root: str) -> DataFrame:
 def validate_boundary_layers(spark: SparkSession, root: str) -> DataFrame:
     """ID, CRS and ring faults of every boundary layer and the small areas."""
     bl = read_table(spark, root, "boundary_layers")
-    frames = [
-        V.validate_layer(bl.filter(F.col("layer") == layer), layer, "zone_code", "srid") for layer in ("PARL10", "LAD23")
-    ]
+    layers = [row.layer for row in bl.select("layer").distinct().orderBy("layer").collect()]
+    frames = [V.validate_layer(bl.filter(F.col("layer").eqNullSafe(F.lit(layer))), layer, "zone_code", "srid") for layer in layers]
     frames.append(V.validate_layer(read_table(spark, root, "small_areas"), "SA", "area_code", None))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
 def clean_boundaries(spark: SparkSession, root: str) -> DataFrame:

@@ -103,6 +103,25 @@ def ship_package(spark: SparkSession) -> None:
 
 
 _MEMO: dict[tuple, DataFrame] = {}
+_INPUT_STATES: dict[str, tuple] = {}
+
+
+def path_state(spark: SparkSession, path: str) -> tuple | None:
+    """Size and newest change time of a file or folder on any file system Spark reads; None if it is absent."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(target):
+        return None
+    summary = system.getContentSummary(target)
+    return summary.getLength(), summary.getFileCount(), system.getFileStatus(target).getModificationTime()
+
+
+def note_input(spark: SparkSession, path: str) -> None:
+    """Forget all reused tables when an input has changed since it was last read."""
+    state = path_state(spark, path)
+    if _INPUT_STATES.get(path, state) != state:
+        release_reused()
+    _INPUT_STATES[path] = state
 
 
 def reuse(df: DataFrame, tag: str) -> DataFrame:

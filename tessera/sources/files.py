@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.model import GRID_SRID
+from tessera.session import path_state
 
 _COORDS = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 GEOJSON_SCHEMA = T.StructType(
@@ -134,12 +135,12 @@ def convert_boundary_files(spark: SparkSession, layers: dict[str, tuple[str, str
     results = []
     for name, (raw_path, id_property) in layers.items():
         target = f"{dest.rstrip('/')}/{name}.parquet"
-        if os.path.exists(_local(raw_path)):
+        if path_state(spark, raw_path):
             df = read_geojson(spark, raw_path, id_property)
             srid = df.select(F.max("srid")).first()[0] or GRID_SRID
             write_boundaries(df.drop("srid"), target, srid)
             results.append((name, "converted", spark.read.parquet(target).count()))
-        elif os.path.exists(_local(target)):
+        elif path_state(spark, target):
             results.append((name, "copy", spark.read.parquet(target).count()))
         else:
             results.append((name, "skipped", 0))
