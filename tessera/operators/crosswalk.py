@@ -13,7 +13,11 @@ from tessera.session import reuse_for
 
 
 class RefusedOverlay(ValueError):
-    """The two layers cannot be overlaid (different CRS, or a ring crosses itself)."""
+    """The two layers cannot be overlaid; ``zones`` lists the IDs of all zones concerned."""
+
+    def __init__(self, reason: str, zones: list[str] | None = None):
+        super().__init__(reason)
+        self.zones = zones or []
 
 
 def self_crossing_rings(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL) -> DataFrame:
@@ -37,22 +41,36 @@ def self_crossing_rings(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL)
     return hit.select(F.col("l_id").alias("id"), F.col("l_part").alias("part"), F.col("l_ring").alias("ring")).distinct()
 
 
-def check_overlay(left: Geography, right: Geography) -> None:
-    """Refuse different CRS, repeated zone IDs or self-crossing rings before an overlay starts; names every such zone."""
+def crossing_zones(zones: DataFrame) -> DataFrame:
+    """``id`` of every zone with a ring that crosses itself."""
+    return reuse_for("self-crossing", [zones], lambda: self_crossing_rings(zones)).select("id").distinct()
+
+
+def check_overlay(left: Geography, right: Geography, allow_crossing: bool = False) -> None:
+    """Refuse different CRS, repeated zone IDs or (unless allowed) self-crossing rings; names every such zone."""
     srids = {g.srid for g in (left, right)}
     for g in (left, right):
         if "srid" in g.df.columns:
             srids |= {row.srid for row in g.df.select("srid").distinct().collect()}
     if len(srids) > 1:
-        raise RefusedOverlay(f"{left.alias} and {right.alias} mix the SRIDs {sorted(srids, key=str)}")
+        zones = [row.id for g in (left, right) for row in g.df.where(~F.col("srid").eqNullSafe(F.lit(left.srid))).select("id").collect()]
+        raise RefusedOverlay(f"{left.alias} and {right.alias} mix the SRIDs {sorted(srids, key=str)}", zones)
     for g in (left, right):
         repeated = [row.id for row in g.zones().groupBy("id").count().where("count > 1").orderBy("id").collect()]
         if repeated:
-            raise RefusedOverlay(f"{g.alias} has repeated zone IDs {repeated}")
-        rings = reuse_for("self-crossing", [g.zones()], lambda: self_crossing_rings(g.zones()))
-        crossing = [row.id for row in rings.select("id").distinct().orderBy("id").collect()]
+            raise RefusedOverlay(f"{g.alias} has repeated zone IDs {repeated}", repeated)
+        crossing = [] if allow_crossing else [row.id for row in crossing_zones(g.zones()).orderBy("id").collect()]
         if crossing:
-            raise RefusedOverlay(f"{g.alias} has self-crossing rings in zones {crossing}")
+            raise RefusedOverlay(f"{g.alias} has self-crossing rings in zones {crossing}", crossing)
+
+
+def without_crossings(zones: DataFrame) -> DataFrame:
+    """The zones, those with a self-crossing ring given by disjoint pieces of their even-odd interior."""
+    crossing = crossing_zones(zones)
+    if crossing.isEmpty():
+        return zones
+    return reuse_for("even-odd", [zones], lambda: zones.join(crossing, "id", "left_anti").select("id", "geometry").unionByName(
+        O.even_odd_interiors(zones.join(crossing, "id", "left_semi"))))
 
 
 def pair_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -74,16 +92,18 @@ def zone_areas(zones: DataFrame) -> DataFrame:
     return zones.select("id", geometry_area(F.col("geometry")).alias("area"))
 
 
-def area_overlap(left: Geography, right: Geography, min_share: float = 0.01, clip: bool = True, checked: bool = True) -> DataFrame:
+def area_overlap(left: Geography, right: Geography, min_share: float = 0.01, clip: bool = True,
+                 allow_crossing: bool = False) -> DataFrame:
     """``a, b, overlap_area, original_area, percentage_overlap_area``.
 
     One row per touching or overlapping pair whose share of the left zone is
     at least ``min_share``.  With ``clip`` the left zone's area is measured
-    inside the union of the right layer's convex hulls.
+    inside the union of the right layer's convex hulls.  Zones with a
+    self-crossing ring are refused, or with ``allow_crossing`` measured by
+    their even-odd interior.
     """
-    if checked:
-        check_overlay(left, right)
-    lz, rz = left.zones(), right.zones()
+    check_overlay(left, right, allow_crossing)
+    lz, rz = (without_crossings(g.zones()) if allow_crossing else g.zones() for g in (left, right))
     overlap = pair_overlaps(lz, rz)
     if clip:
         clipped = reuse_for("clipped-area", [lz, rz], lambda: O.clipped_area(lz, hull_mask(rz)))

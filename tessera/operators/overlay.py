@@ -12,9 +12,9 @@
   no special case.  Edge pairs are found by an equi-join on ``(zone, x bucket)``
   and each is counted only in the bucket where the shared range starts.
 * **Coverage mask.** The union of the convex hulls of one layer, as oriented
-  boundary pieces inside vertical slabs: hull edges are cut at every vertex
-  and crossing, ordered by height within each slab, and a running winding
-  sum keeps the pieces where coverage starts or stops.  The pieces are an
+  boundary pieces inside the vertical slabs of square tiles: hull edges are cut
+  at every vertex and crossing of their tile, ordered by height within each
+  slab, and a running winding sum keeps the pieces where coverage starts or stops.  The pieces are an
   edge set like any zone's, so clipping a zone to the mask is again the
   edge-pair integral.
 """
@@ -34,8 +34,8 @@ from tessera.session import ship_package
 # Width of the x buckets of the area integral and of the contact grid, in grid metres.
 DEFAULT_BUCKET = 5000.0
 DEFAULT_CONTACT_CELL = 5000.0
-# Width of the vertical strips in which the coverage mask is swept.
-DEFAULT_STRIP = 20000.0
+# Side of the square tiles in which the coverage mask is swept.
+DEFAULT_TILE = 20000.0
 # An area below this share of the terms it was summed from is rounding residue and reported as 0.
 AREA_EPSILON = 1e-14
 
@@ -245,45 +245,34 @@ def hull_edges(hulls: DataFrame) -> DataFrame:
     return edge_table(geo, oriented=True).select("id", "x1", "y1", "x2", "y2")
 
 
-def coverage_mask(hulls: DataFrame, strip: float = DEFAULT_STRIP, cell: float = DEFAULT_CONTACT_CELL) -> DataFrame:
-    """Boundary pieces of the union of hulls: ``strip, xl, yl, xr, yr, s``.
+def coverage_mask(hulls: DataFrame, tile: float = DEFAULT_TILE, cell: float = DEFAULT_CONTACT_CELL) -> DataFrame:
+    """Boundary pieces of the union of hulls per square tile: ``tx, ty, xl, yl, xr, yr, s``.
 
-    Within each slab (between consecutive event x positions of a strip) a
-    piece with ``s = 1`` is where coverage begins going up, ``s = -1`` where
-    it ends; consecutive pieces bound disjoint trapezoids of the union.
+    A hull takes part in the tiles that its bounding box meets, with its height
+    held to the tile's, so a vertex only cuts edges of its own surroundings.
+    Within each slab (between consecutive event x positions of a tile) a piece
+    with ``s = 1`` is where coverage begins going up, ``s = -1`` where it ends;
+    consecutive pieces bound disjoint trapezoids of the union.
     """
     edges = hull_edges(hulls)
-    sl = sloped_edges(edges)
-    # Events: every vertex x, every crossing x between edges of different hulls, strip bounds.
-    crossings = _crossing_xs(edges, cell)
-    vx = sl.select(F.col("xl").alias("x")).unionByName(sl.select(F.col("xr").alias("x")))
-    events = vx.unionByName(crossings).select(F.col("x"), F.floor(F.col("x") / strip).alias("strip"))
-    spans = sl.select(F.explode(F.sequence(F.floor(F.col("xl") / strip), F.floor(F.col("xr") / strip))).alias("strip")).distinct()
-    bounds = spans.select((F.col("strip") * strip).alias("x"), "strip").unionByName(
-        spans.select(((F.col("strip") + 1) * strip).alias("x"), "strip")
+    sides = _sides_in_tiles(sloped_edges(edges), hulls, tile)
+    keys = ["tx", "ty"]
+    ends = sides.select(*keys, F.explode(F.array("xl", "xr")).alias("x"))
+    bounds = sides.select(*keys).distinct().select(*keys, F.explode(F.array(F.col("tx") * tile, (F.col("tx") + 1) * tile)).alias("x"))
+    crossings = crossing_points(edges, cell, F.col("l_id") < F.col("r_id"), ["id"]).select(
+        F.floor(F.col("x") / tile).alias("tx"), F.floor(F.col("y") / tile).alias("ty"), "x"
     )
-    events = events.unionByName(bounds).distinct()
-    w = Window.partitionBy("strip").orderBy("x")
-    slabs = events.withColumn("x_next", F.lead("x").over(w)).filter(F.col("x_next").isNotNull())
-    slabs = slabs.select("strip", F.col("x").alias("sx0"), F.col("x_next").alias("sx1"))
-    # Cut every edge at the slabs it spans.
-    es = sl.select("*", F.explode(F.sequence(F.floor(F.col("xl") / strip), F.floor(F.col("xr") / strip))).alias("strip"))
-    pieces = es.join(slabs, "strip").filter((F.col("sx0") >= F.col("xl")) & (F.col("sx1") <= F.col("xr")))
-    slope = F.try_divide(F.col("yr") - F.col("yl"), F.col("xr") - F.col("xl"))
-    pieces = pieces.select(
-        "strip", "sx0", "sx1", "s",
-        (F.col("yl") + slope * (F.col("sx0") - F.col("xl"))).alias("y0"),
-        (F.col("yl") + slope * (F.col("sx1") - F.col("xl"))).alias("y1"),
-    )
-    ws = Window.partitionBy("strip", "sx0").orderBy((F.col("y0") + F.col("y1")).asc(), F.col("s").desc()).rowsBetween(
+    pieces = slab_pieces(sides, ends.unionByName(bounds).unionByName(crossings), keys)
+    # Boundaries at one height cancel or add up before the running sum.
+    pieces = pieces.groupBy(*keys, "sx0", "sx1", "y0", "y1").agg(F.sum("s").alias("s")).filter(F.col("s") != 0)
+    ws = Window.partitionBy(*keys, "sx0").orderBy((F.col("y0") + F.col("y1")).asc(), F.col("s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     pieces = pieces.withColumn("after", F.sum("s").over(ws)).withColumn("before", F.col("after") - F.col("s"))
     starts = (F.col("before") <= 0) & (F.col("after") > 0)
     stops = (F.col("before") > 0) & (F.col("after") <= 0)
-    out = pieces.filter(starts | stops)
-    return out.select(
-        "strip",
+    return pieces.filter(starts | stops).select(
+        *keys,
         F.col("sx0").alias("xl"),
         F.col("y0").alias("yl"),
         F.col("sx1").alias("xr"),
@@ -292,44 +281,121 @@ def coverage_mask(hulls: DataFrame, strip: float = DEFAULT_STRIP, cell: float =
     )
 
 
-def _crossing_xs(edges: DataFrame, cell: float) -> DataFrame:
-    """x positions where edges of different hulls meet."""
-    l = celled_edges(edges, cell, "l_", ["id"])
-    r = celled_edges(edges, cell, "r_", ["id"])
-    j = l.join(r, ["_cx", "_cy"]).filter(
-        (F.col("l_id") < F.col("r_id")) & segments_meet("l_", "r_") & _first_in_cell("l_", "r_", cell)
+def _tiles(box: dict[str, Column], tile: float) -> tuple[Column, Column]:
+    """Tile columns and rows that a bounding box meets."""
+    return (
+        F.sequence(F.floor(box["xmin"] / tile), F.floor(box["xmax"] / tile)),
+        F.sequence(F.floor(box["ymin"] / tile), F.floor(box["ymax"] / tile)),
+    )
+
+
+def _in_tiles(df: DataFrame, vertices: Column, tile: float) -> DataFrame:
+    """``id, tx, ty`` for every tile that the bounding box of a row's vertices meets."""
+    xs, ys = F.transform(vertices, lambda v: v["x"]), F.transform(vertices, lambda v: v["y"])
+    boxes = df.filter(F.size(vertices) > 0).select(
+        "id", F.array_min(xs).alias("xmin"), F.array_max(xs).alias("xmax"), F.array_min(ys).alias("ymin"), F.array_max(ys).alias("ymax")
     )
+    tx, ty = _tiles({c: F.col(c) for c in ("xmin", "xmax", "ymin", "ymax")}, tile)
+    return boxes.select("id", F.explode(tx).alias("tx"), ty.alias("_ty")).select("id", "tx", F.explode("_ty").alias("ty"))
+
+
+def _sides_in_tiles(sides: DataFrame, hulls: DataFrame, tile: float) -> DataFrame:
+    """Hull sides cut to the width of each tile and held to its height: ``tx, ty, xl, yl, xr, yr, s``."""
+    left, right = F.col("tx") * tile, (F.col("tx") + 1) * tile
+    bottom, top = F.col("ty") * tile, (F.col("ty") + 1) * tile
+    met = sides.join(_in_tiles(hulls, F.col("hull"), tile), "id").filter((F.col("xl") < right) & (F.col("xr") > left))
+    x0, x1 = F.greatest(F.col("xl"), left), F.least(F.col("xr"), right)
+
+    def reaches(height: Column) -> Column:
+        x = F.col("xl") + F.try_divide((height - F.col("yl")) * (F.col("xr") - F.col("xl")), F.col("yr") - F.col("yl"))
+        return F.when((x > x0) & (x < x1), x)
+
+    cuts = met.withColumn("_x", F.array_sort(F.array_compact(F.array(x0, reaches(bottom), reaches(top), x1))))
+    spans = F.zip_with(F.slice("_x", 1, F.size("_x") - 1), F.slice("_x", 2, F.size("_x") - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    parts = cuts.select("*", F.explode(spans).alias("_p")).filter(F.col("_p.a") < F.col("_p.b"))
+
+    def held(x: Column) -> Column:
+        return F.greatest(bottom, F.least(top, _y_at("", x)))
+
+    return parts.select(
+        "tx", "ty", F.col("_p.a").alias("xl"), held(F.col("_p.a")).alias("yl"), F.col("_p.b").alias("xr"), held(F.col("_p.b")).alias("yr"), "s"
+    )
+
+
+def slab_pieces(edges: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
+    """Sloped edges cut at the event x positions of their group: ``keys, sx0, sx1, y0, y1, s``."""
+    after = F.lead("x").over(Window.partitionBy(*keys).orderBy("x"))
+    slabs = events.distinct().select(*keys, F.col("x").alias("sx0"), after.alias("sx1")).filter(F.col("sx1").isNotNull())
+    cut = edges.join(slabs, keys).filter((F.col("sx0") >= F.col("xl")) & (F.col("sx1") <= F.col("xr")))
+    return cut.select(*keys, "sx0", "sx1", _y_at("", F.col("sx0")).alias("y0"), _y_at("", F.col("sx1")).alias("y1"), "s")
+
+
+def crossing_points(edges: DataFrame, cell: float, pair: Column, keep: list[str]) -> DataFrame:
+    """``id, x, y`` where two edges meet that satisfy ``pair`` (over columns ``l_*`` and ``r_*``)."""
+    l = celled_edges(edges, cell, "l_", keep)
+    r = celled_edges(edges, cell, "r_", keep)
+    j = l.join(r, ["_cx", "_cy"]).filter(pair & segments_meet("l_", "r_") & _first_in_cell("l_", "r_", cell))
     px1, py1, px2, py2 = (F.col(f"l_{c}") for c in ("x1", "y1", "x2", "y2"))
     qx1, qy1, qx2, qy2 = (F.col(f"r_{c}") for c in ("x1", "y1", "x2", "y2"))
     den = (px2 - px1) * (qy2 - qy1) - (py2 - py1) * (qx2 - qx1)
     t = F.try_divide((qx1 - px1) * (qy2 - qy1) - (qy1 - py1) * (qx2 - qx1), den)
-    return j.filter(den != 0).select((px1 + t * (px2 - px1)).alias("x"))
+    return j.filter(den != 0).select(F.col("l_id").alias("id"), (px1 + t * (px2 - px1)).alias("x"), (py1 + t * (py2 - py1)).alias("y"))
+
+
+def even_odd_interiors(zones: DataFrame, strip: float = DEFAULT_TILE, cell: float = DEFAULT_CONTACT_CELL) -> DataFrame:
+    """``id, geometry``: the even-odd interior of each zone as disjoint trapezoids.
+
+    For zones whose rings cross: in the result no ring does, so areas, centres
+    and overlays hold without a special case.  Zones without interior drop out.
+    """
+    edges = edge_table(zones).withColumn("edge", F.struct("part", "ring", "seq"))
+    sides = sloped_edges(edges)
+    spans = F.explode(F.sequence(F.floor(F.col("xl") / strip), F.floor(F.col("xr") / strip)))
+    sides = sides.select("*", spans.alias("strip"))
+    keys = ["id", "strip"]
+    crossings = crossing_points(edges, cell, (F.col("l_id") == F.col("r_id")) & (F.col("l_edge") < F.col("r_edge")), ["id", "edge"])
+    ends = sides.select("id", F.explode(F.array("xl", "xr")).alias("x")).unionByName(crossings.select("id", "x"))
+    events = ends.select("id", F.floor(F.col("x") / strip).alias("strip"), "x").unionByName(
+        sides.select(*keys).distinct().select(*keys, F.explode(F.array(F.col("strip") * strip, (F.col("strip") + 1) * strip)).alias("x"))
+    )
+    up = Window.partitionBy(*keys, "sx0").orderBy((F.col("y0") + F.col("y1")).asc(), "y0")
+    ranked = slab_pieces(sides, events, keys).select(
+        "id", F.col("sx0").alias("xl"), F.col("sx1").alias("xr"), F.col("y0").alias("bl"), F.col("y1").alias("br"),
+        F.lead("y0").over(up).alias("tl"), F.lead("y1").over(up).alias("tr"), F.row_number().over(up).alias("_n"),
+    )
+    inside = ranked.filter((F.col("_n") % 2 == 1) & ((F.col("tl") > F.col("bl")) | (F.col("tr") > F.col("br"))))
+    return inside.groupBy("id").agg(F.collect_list(F.array(_trapezoid())).alias("geometry"))
 
 
 def _vertex(x: str, y: str) -> Column:
     return F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
 
 
+def _trapezoid() -> Column:
+    """Closed anticlockwise ring of the columns ``xl, xr`` and the heights ``bl, br`` below and ``tl, tr`` above."""
+    return F.array(*[_vertex(x, y) for x, y in (("xl", "bl"), ("xr", "br"), ("xr", "tr"), ("xl", "tl"), ("xl", "bl"))])
+
+
 def mask_pieces(mask: DataFrame) -> DataFrame:
-    """Disjoint trapezoids of a coverage mask as polygons: ``strip, xl, xr, geometry, area``."""
-    w = Window.partitionBy("strip", "xl").orderBy((F.col("yl") + F.col("yr")).asc(), F.col("s").desc())
-    paired = mask.withColumn("_n", F.row_number().over(w))
-    lower = paired.filter(F.col("s") > 0).select("strip", "xl", "xr", ((F.col("_n") + 1) / 2).cast("long").alias("_k"),
-                                                  F.col("yl").alias("bl"), F.col("yr").alias("br"))
-    upper = paired.filter(F.col("s") < 0).select("strip", "xl", (F.col("_n") / 2).cast("long").alias("_k"),
-                                                  F.col("yl").alias("tl"), F.col("yr").alias("tr"))
-    t = lower.join(upper, ["strip", "xl", "_k"])
-    ring = F.array(*[_vertex(x, y) for x, y in (("xl", "bl"), ("xr", "br"), ("xr", "tr"), ("xl", "tl"), ("xl", "bl"))])
+    """Disjoint trapezoids of a coverage mask as polygons: ``tx, ty, xl, xr, geometry, area``."""
+    w = Window.partitionBy("tx", "ty", "xl").orderBy((F.col("yl") + F.col("yr")).asc(), F.col("s").desc())
+    t = mask.select(
+        "tx", "ty", "xl", "xr", "s", F.col("yl").alias("bl"), F.col("yr").alias("br"),
+        F.lead("yl").over(w).alias("tl"), F.lead("yr").over(w).alias("tr"),
+    ).filter(F.col("s") > 0)
     area = (F.col("xr") - F.col("xl")) * ((F.col("tl") - F.col("bl")) + (F.col("tr") - F.col("br"))) / 2.0
-    return t.select("strip", "xl", "xr", F.array(F.array(ring)).alias("geometry"), area.alias("area"))
+    return t.select("tx", "ty", "xl", "xr", F.array(F.array(_trapezoid())).alias("geometry"), area.alias("area"))
 
 
-def clipped_area(zones: DataFrame, mask: DataFrame, width: float = DEFAULT_BUCKET) -> DataFrame:
-    """``id, clipped_area``: area of each zone inside the mask (zones outside get 0)."""
+def clipped_area(zones: DataFrame, mask: DataFrame, width: float = DEFAULT_BUCKET, tile: float = DEFAULT_TILE) -> DataFrame:
+    """``id, clipped_area``: area of each zone inside the mask (zones outside get 0).
+
+    ``tile`` is the tile size that the mask was built with.
+    """
+    name = F.concat_ws(":", "tx", "ty")
     zone_edges = sloped_edges(edge_table(zones, oriented=True))
-    mask_edges = mask.select(
-        F.lit("_mask").alias("id"), "xl", "yl", "xr", "yr", "s"
-    )
-    pairs = zones.select(F.col("id").alias("a"), F.lit("_mask").alias("b"))
-    out = edge_pair_area(zone_edges, mask_edges, pairs, width)
-    return out.select(F.col("a").alias("id"), F.col("overlap_area").alias("clipped_area"))
+    mask_edges = mask.select(name.alias("id"), "xl", "yl", "xr", "yr", "s")
+    met = _in_tiles(zones, F.flatten(F.flatten("geometry")), tile).join(mask.select("tx", "ty").distinct(), ["tx", "ty"])
+    parts = edge_pair_area(zone_edges, mask_edges, met.select(F.col("id").alias("a"), name.alias("b")), width)
+    sums = parts.groupBy(F.col("a").alias("id")).agg(F.sum("overlap_area").alias("_inside"))
+    return zones.select("id").join(sums, "id", "left").select("id", F.coalesce("_inside", F.lit(0.0)).alias("clipped_area"))

@@ -4,11 +4,13 @@ and the nesting reports built from them."""
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.measures import percent_label, round_measures as round_cols
+from tessera.model import Geography
 from tessera.operators import analysis as A
 from tessera.operators import crosswalk as X
 from tessera.operators import overlay as O
@@ -31,13 +33,25 @@ def area_overlap(spark: SparkSession, root: str, a: str = "PARL10", b: str = "LA
     return X.area_overlap(load_layer(spark, root, a), load_layer(spark, root, b), min_share, clip)
 
 
-def build_area_crosswalk(spark: SparkSession, root: str, a: str = "PARL10", b: str = "LAD23", min_share: float = 0.01,
+def write_crossing_zones(geographies: dict[str, Geography], path: str) -> None:
+    """Write ``layer, zone_id`` of every zone whose ring crosses itself."""
+    found = [X.crossing_zones(g.zones()).select(F.lit(layer).alias("layer"), F.col("id").alias("zone_id")) for layer, g in geographies.items()]
+    reduce(DataFrame.unionByName, found).write.mode("overwrite").parquet(path)
+
+
+def build_area_crosswalk(spark: SparkSession, root: str, a: str = "SA", b: str = "PARL25", min_share: float = 0.01,
                          output: str | None = None) -> DataFrame:
-    """Check, compute and write the clipped area crosswalk; returns it as read back."""
-    out = area_overlap(spark, root, a, b, min_share, clip=True)
-    path = output or f"{work_dir(spark, f'area-{a}-{b}'.lower())}/crosswalk.parquet"
-    out.orderBy("percentage_overlap_area", "a", "b").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Clipped area crosswalk, written and returned as read back.
+
+    Zones with a self-crossing ring take part with their even-odd interior and
+    are listed in a table ``self_crossing`` beside the crosswalk.
+    """
+    base = output or work_dir(spark, f"area-{a}-{b}".lower())
+    geos = {layer: load_layer(spark, root, layer) for layer in (a, b)}
+    write_crossing_zones(geos, f"{base}/self_crossing.parquet")
+    out = X.area_overlap(geos[a], geos[b], min_share, clip=True, allow_crossing=True)
+    out.orderBy("percentage_overlap_area", "a", "b").write.mode("overwrite").parquet(f"{base}/crosswalk.parquet")
+    return spark.read.parquet(f"{base}/crosswalk.parquet")
 
 
 def round_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -93,24 +107,27 @@ def clip_to_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_crosswalks(spark: SparkSession, root: str, pairs=DEFAULT_PAIRS, output: str | None = None,
                         inputs: PopulationInputs | None = None) -> DataFrame:
-    """Combined, rounded crosswalk rows for every directed pair, labelled ``A_B``.
+    """Combined, rounded crosswalk rows for every directed pair, labelled ``A_B``, sorted by ``a`` then ``b``.
 
     The shared lookup and weights are built and checkpointed once for all
     pairs.  Each pair writes its area, population and combined tables below
-    ``output``; a pair the overlay refuses (for example because a layer has a
-    self-crossing ring) is logged and left out.
+    ``output``.  A pair that the overlay refuses (unequal SRIDs, repeated zone
+    IDs) is recorded in the table ``refused`` with the reason and all zones
+    concerned; the others are still published.
     """
     layers = tuple(dict.fromkeys([p for ab in pairs for p in ab]))
     inputs = inputs or population_inputs(spark, root, layers)
     base = output or work_dir(spark, "crosswalks")
     geos = {layer: load_layer(spark, root, layer) for layer in layers}
-    frames = []
+    write_crossing_zones(geos, f"{base}/self_crossing.parquet")
+    labels, refused = [], []
     for a, b in pairs:
         label = f"{a}_{b}"
         try:
-            area = X.area_overlap(geos[a], geos[b], 0.01, clip=True)
+            area = X.area_overlap(geos[a], geos[b], 0.01, clip=True, allow_crossing=True)
         except X.RefusedOverlay as exc:
             log.warning("pair %s refused: %s", label, exc)
+            refused.append((label, str(exc), exc.zones))
             continue
         area.write.mode("overwrite").parquet(f"{base}/{label}/area.parquet")
         pop = population_crosswalk(inputs, a, b)
@@ -121,13 +138,12 @@ def combined_crosswalks(spark: SparkSession, root: str, pairs=DEFAULT_PAIRS, out
         pop_back = spark.read.parquet(f"{base}/{label}/population.parquet")
         combined = X.combine_overlaps(area_back, pop_back).orderBy("a", "b")
         combined.write.mode("overwrite").parquet(f"{base}/{label}/combined.parquet")
-        frames.append(spark.read.parquet(f"{base}/{label}/combined.parquet").withColumn("pair", F.lit(label)))
-    if not frames:
-        raise X.RefusedOverlay("every pair was refused")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("pair", "a", "b", *X.MEASURES)
+        labels.append(label)
+    spark.createDataFrame(refused, "pair string, reason string, zones array<string>").write.mode("overwrite").parquet(f"{base}/refused.parquet")
+    if not labels:
+        raise X.RefusedOverlay("every pair was refused", sorted({z for _, _, zones in refused for z in zones}))
+    parts = [spark.read.parquet(f"{base}/{label}/combined.parquet").withColumn("pair", F.lit(label)) for label in labels]
+    return reduce(DataFrame.unionByName, parts).select("pair", "a", "b", *X.MEASURES).orderBy("pair", "a", "b")
 
 
 def build_combined_crosswalks(spark: SparkSession, root: str) -> DataFrame:

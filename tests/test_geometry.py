@@ -46,14 +46,23 @@ def test_intersecting_pairs_include_touching_and_containment(spark):
 
 def test_clip_to_hull_mask(spark):
     left = zones(spark, SQ=SQ)
-    mask = O.coverage_mask(O.convex_hulls(zones(spark, ELL=ELL)), strip=4.0, cell=3.0)
-    assert O.clipped_area(left, mask).first().clipped_area == pytest.approx(82)
+    mask = O.coverage_mask(O.convex_hulls(zones(spark, ELL=ELL)), tile=4.0, cell=3.0)
+    assert O.clipped_area(left, mask, tile=4.0).first().clipped_area == pytest.approx(82)
+
+
+def test_even_odd_interior_of_a_bow_tie(spark):
+    found = O.even_odd_interiors(zones(spark, BOW=BOWTIE, DONUT=DONUT), strip=3.0, cell=4.0)
+    moments = {r.id: r.m for r in found.select("id", geometry_moments(F.col("geometry")).alias("m")).collect()}
+    assert moments["BOW"].area == pytest.approx(50) and moments["BOW"].cx == pytest.approx(5)
+    assert moments["DONUT"].area == pytest.approx(96)
+    shared = {r.b: r.overlap_area for r in O.intersection_area(zones(spark, LEFT=[[ring((0, 0), (5, 0), (5, 10), (0, 10))]]), found).collect()}
+    assert shared == pytest.approx({"BOW": 25, "DONUT": 48})
 
 
 def test_mask_of_overlapping_hulls_is_their_union(spark):
     a = [[ring((0, 0), (10, 0), (10, 10), (0, 10))]]
     b = [[ring((5, 5), (15, 5), (15, 15), (5, 15))]]
-    mask = O.coverage_mask(O.convex_hulls(zones(spark, A=a, B=b)), strip=7.0, cell=4.0)
+    mask = O.coverage_mask(O.convex_hulls(zones(spark, A=a, B=b)), tile=7.0, cell=4.0)
     pieces = O.mask_pieces(mask)
     assert pieces.agg(F.sum("area")).first()[0] == pytest.approx(175)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
-from tessera.operators.crosswalk import RefusedOverlay, check_overlay
+from tessera.operators.crosswalk import RefusedOverlay, area_overlap, check_overlay
 from tessera.plans.quality import validate_boundary_layers
 from tessera.session import reuse_for
 from tessera.sources.layers import read_boundaries
@@ -37,7 +37,15 @@ def test_overlay_refuses_other_srids_repeats_and_every_crossing_zone(spark):
         check_overlay(good, layer(spark, [("b", "L", 27700, square(0.0)), ("b", "L", 27700, square(5.0))]))
     with pytest.raises(RefusedOverlay) as refused:
         check_overlay(good, layer(spark, [(f"z{k}", "L", 27700, bow_tie(3.0 * k)) for k in range(7)]))
-    assert all(f"z{k}" in str(refused.value) for k in range(7))
+    assert refused.value.zones == [f"z{k}" for k in range(7)]
+
+
+def test_crossing_zones_take_part_with_their_even_odd_interior(spark):
+    left = layer(spark, [("tie", "L", 27700, bow_tie(0.0)), ("box", "L", 27700, square(1.0))])
+    right = layer(spark, [("all", "R", 27700, [[[{"x": x, "y": y} for x, y in ((-1.0, -1.0), (9.0, -1.0), (9.0, 9.0), (-1.0, 9.0))]]])])
+    found = {row.a: row for row in area_overlap(left, right, allow_crossing=True).collect()}
+    assert found["tie"].overlap_area == pytest.approx(0.5) and found["tie"].percentage_overlap_area == pytest.approx(1)
+    assert found["box"].overlap_area == pytest.approx(1)
 
 
 def test_every_layer_and_row_is_validated(spark, tmp_path):
