@@ -78,7 +78,7 @@ def attribute_table(cat: DataFrame, output_type: str) -> DataFrame:
 
 def attach_attribute(df: DataFrame, col: str, cat: DataFrame, output_type: str, out: str = "value") -> DataFrame:
     """Swap a short code for a catalogue attribute; unmatched or NULL gives NULL."""
-    attrs = F.broadcast(attribute_table(cat, output_type))
+    attrs = attribute_table(cat, output_type)
     j = df.join(attrs, df[col] == attrs["_sc"], "left")
     return j.select(*[df[c] for c in df.columns if c != out], F.col("_attr").alias(out))
 
@@ -87,7 +87,7 @@ def attach_attribute_query(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue attributes of every distinct zone value in the range index."""
     values = range_index(spark, root).select(F.explode("value_values").alias("short_code")).distinct()
     cat = catalogue(spark, root).filter(F.col("short_code").isNotNull()).dropDuplicates(["short_code"])
-    attrs = F.broadcast(cat.select("short_code", "name", "name_cy", "gss_code", "three_code"))
+    attrs = cat.select("short_code", "name", "name_cy", "gss_code", "three_code")
     return values.join(attrs, "short_code", "left")
 
 
@@ -103,7 +103,7 @@ def convert_postcodes(typed: DataFrame, ranges: DataFrame, attrs: DataFrame | No
     looked = R.range_lookup(keyed, "_key", ranges, "_sc")
     if attrs is None:
         return looked.withColumnRenamed("_sc", "value").drop("_key")
-    j = looked.join(F.broadcast(attrs), looked["_sc"] == attrs["_sc"], "left")
+    j = looked.join(attrs, looked["_sc"] == attrs["_sc"], "left")
     return j.select(*[looked[c] for c in typed.columns], F.col("_attr").alias("value"))
 
 
@@ -117,13 +117,16 @@ def convert_typed_postcodes(spark: SparkSession, root: str, output_type: str = "
 
 def published_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Distinct postcodes lying in exactly one 2025 constituency, with its short code."""
-    pts = read_table(spark, root, "postcode_points")
-    lookup = wide_lookup(pts, [load_layer(spark, root, "PARL25")])
+    zones = load_layer(spark, root, "PARL25")
+    # Points named after a zone stand in for missing postcodes and are never published.
+    pts = read_table(spark, root, "postcode_points").join(
+        zones.df.select(F.col("id").alias("postcode")), "postcode", "left_anti")
+    lookup = wide_lookup(pts, [zones])
     per = lookup.groupBy("postcode").agg(
         F.count_distinct("parl25").alias("_zones"), F.max("parl25").alias("parl25"), F.count("*").alias("_rows")
     )
     single = per.filter((F.col("_zones") == 1) & (F.col("_rows") == 1))
-    codes = F.broadcast(read_table(spark, root, "three_codes").select(F.col("bc_name").alias("parl25"), "code3"))
+    codes = read_table(spark, root, "three_codes").select(F.col("bc_name").alias("parl25"), "code3")
     return single.join(codes, "parl25").select(
         "postcode", F.concat(F.lit(SHORT_CODE_PREFIX), F.col("code3")).alias("short_code")
     )
@@ -211,6 +214,32 @@ def approx_postcodes_per_district(spark: SparkSession, root: str, rsd: float = 0
     )
 
 
+def requests_by_constituency(spark: SparkSession, root: str) -> DataFrame:
+    """Typed requests and paste sessions per 2025 constituency, with requests per 1,000 electors.
+
+    Of several deliveries of a request the first to arrive counts.  A row
+    without code and name holds the requests that lead to no constituency.
+    """
+    firsts = typed_postcodes(spark, root).groupBy("request_id").agg(
+        F.min_by(F.struct("session_id", "raw_text"), "received_at").alias("_first")
+    ).select("request_id", "_first.*")
+    cat = catalogue(spark, root).select("short_code", "name", "electorate")
+    codes = cat.filter(F.col("short_code").isNotNull()).select(F.col("short_code").alias("_sc"), F.col("short_code").alias("_attr")).distinct()
+    placed = convert_postcodes(firsts, R.decode_ranges(range_index(spark, root)), codes)
+    # Per session first, so that a constituency typed very often is counted in many tasks.
+    per_session = placed.groupBy(F.col("value").alias("_code"), "session_id").agg(F.count("*").alias("n"))
+    counts = per_session.groupBy("_code").agg(F.sum("n").alias("requests"), F.count("session_id").alias("sessions"))
+    known = cat.join(counts, cat["short_code"] == counts["_code"], "left").select(
+        "short_code", "name", F.coalesce("requests", F.lit(0)).alias("requests"), F.coalesce("sessions", F.lit(0)).alias("sessions"),
+        F.try_divide(1000.0 * F.coalesce("requests", F.lit(0)), F.col("electorate")).alias("per_1000"),
+    )
+    unplaced = counts.filter(F.col("_code").isNull()).agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"), F.coalesce(F.sum("sessions"), F.lit(0)).alias("sessions")
+    )
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("short_code", "string"), ("name", "string"), ("per_1000", "double"))]
+    return known.unionByName(unplaced.select("*", *nothing))
+
+
 # Independent statements of some results in DuckDB SQL over the same tables.
 # Unicode white space as RE2 sees it (the same set Java's Unicode \s matches).
 _SQL_WS = r"[\t\n\x0B\f\r\x{85}\p{Z}\x{FEFF}]"
