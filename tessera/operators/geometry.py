@@ -133,23 +133,6 @@ def geometry_area(geometry: Column) -> Column:
     return geometry_moments(geometry)["area"]
 
 
-def all_vertices(geometry: Column) -> Column:
-    return F.flatten(F.flatten(geometry))
-
-
-def bounding_box(geometry: Column) -> Column:
-    """``struct(xmin, ymin, xmax, ymax)`` over every vertex."""
-    vs = all_vertices(geometry)
-    xs = F.transform(vs, lambda v: v["x"])
-    ys = F.transform(vs, lambda v: v["y"])
-    return F.struct(
-        F.array_min(xs).alias("xmin"),
-        F.array_min(ys).alias("ymin"),
-        F.array_max(xs).alias("xmax"),
-        F.array_max(ys).alias("ymax"),
-    )
-
-
 def edge_table(zones: DataFrame, id_col: str = "id", oriented: bool = False) -> DataFrame:
     """One row per ring edge: ``id, part, ring, seq, nedges, x1, y1, x2, y2``.
 

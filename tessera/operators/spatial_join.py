@@ -131,21 +131,14 @@ def boundary_hit(zones_col: Column, px: Column, py: Column) -> Column:
     return F.exists(near, lambda z: _edge_sum(z, px, py) >= _ON_EDGE)
 
 
-_SIZES: dict[int, int] = {}
-
-
 def index_bytes(index: DataFrame) -> int:
-    """Upper estimate of the in-memory size of a zone index (remembered per index table)."""
-    if id(index) in _SIZES:
-        return _SIZES[id(index)]
+    """Upper estimate of the in-memory size of a zone index."""
     row = index.select(
         F.sum(F.aggregate("zones", F.lit(0).cast("long"), lambda a, z: a + F.size(z["edges"]))).alias("e"),
         F.sum(F.size("zones")).alias("z"),
         F.count("*").alias("c"),
     ).first()
-    size = int((row["e"] or 0) * _EDGE_BYTES + ((row["z"] or 0) + (row["c"] or 0)) * _ENTRY_BYTES)
-    _SIZES[id(index)] = size
-    return size
+    return int((row["e"] or 0) * _EDGE_BYTES + ((row["z"] or 0) + (row["c"] or 0)) * _ENTRY_BYTES)
 
 
 def attach_index(points: DataFrame, index: DataFrame, x: str, y: str, cell: float) -> DataFrame:

@@ -151,11 +151,17 @@ def publish_postcode_lookup(spark: SparkSession, root: str, output: str | None =
 
 
 def publish_range_index(spark: SparkSession, root: str, output: str | None = None, block_size: int = 1024) -> DataFrame:
-    """Compress the published lookup into range index blocks and check the round trip."""
-    lookup = published_lookup(spark, root)
-    keyed = lookup_keys(lookup).filter(F.col("key").isNotNull()).select("key", "short_code")
+    """Compress the published lookup into range index blocks and check the round trip.
+
+    Postcodes that are not 1-7 letters or digits have no key; they are listed
+    in a table ``without_key`` beside the index.
+    """
+    base = output or work_dir(spark, "range-index")
+    lookup = lookup_keys(published_lookup(spark, root))
+    lookup.filter(F.col("key").isNull()).select("postcode", "short_code").write.mode("overwrite").parquet(f"{base}/without_key.parquet")
+    keyed = lookup.filter(F.col("key").isNotNull()).select("key", "short_code")
     index = R.compress_lookup(keyed, "key", "short_code", block_size)
-    path = output or f"{work_dir(spark, 'range-index')}/index.parquet"
+    path = f"{base}/index.parquet"
     index.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     back = R.range_lookup(keyed, "key", R.decode_ranges(written), "back")

@@ -13,6 +13,7 @@ from tessera.operators.quality import content_hash
 from tessera.plans.catalogue import build_zone_catalogue, catalogue, catalogue_checks
 from tessera.plans.converter import publish_postcode_lookup
 from tessera.plans.crosswalks import DEFAULT_PAIRS, build_combined_crosswalks
+from tessera.plans.io import CSV_TEXT
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -80,7 +81,7 @@ def publish_resource(df: DataFrame, name: str, base: str) -> tuple[DataFrame, tu
     df.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     flat = [F.to_json(c).alias(c) if isinstance(written.schema[c].dataType, (T.ArrayType, T.StructType)) else F.col(c) for c in written.columns]
-    written.select(*flat).write.mode("overwrite").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{base}/{name}.csv")
+    written.select(*flat).write.mode("overwrite").options(header=True, **CSV_TEXT).csv(f"{base}/{name}.csv")
     stats = written.agg(F.count("*").alias("rows"), *[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(written.columns)])
     fields = F.array(*[
         F.struct(

@@ -4,14 +4,11 @@ GeoJSON feature collections are read with Spark's JSON reader (one file or
 a folder of files, in parallel by file) and their ``Polygon`` and
 ``MultiPolygon`` coordinates become the nested vertex arrays used
 everywhere else.  Spark's Parquet writer cannot set the GeoParquet footer,
-so the CRS is kept in a small sidecar file beside the data.
+so the CRS is kept in a small JSON record beside the data.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +37,8 @@ GEOJSON_SCHEMA = T.StructType(
         T.StructField("crs", T.StructType([T.StructField("properties", T.MapType(T.StringType(), T.StringType()))])),
     ]
 )
-
-CRS_SIDECAR = "_crs.json"
+# Ending of the JSON record of a boundary table's CRS, which lies beside the table.
+CRS_SUFFIX = ".crs.json"
 
 
 def _vertex_arrays(coords: str, kind: str):
@@ -91,24 +88,9 @@ def ingest_boundary_files(spark: SparkSession, paths: list[str], id_property: st
     return out
 
 
-def _local(path: str) -> str:
-    return path.replace("file:", "", 1)
-
-
-def write_crs(path: str, srid: int) -> None:
-    os.makedirs(_local(path), exist_ok=True)
-    with open(os.path.join(_local(path), CRS_SIDECAR), "w", encoding="utf-8") as fh:
-        json.dump({"srid": srid, "crs": f"EPSG:{srid}"}, fh)
-
-
-def read_crs(path: str, default: int | None = None) -> int:
-    side = os.path.join(_local(path), CRS_SIDECAR)
-    if os.path.exists(side):
-        with open(side, encoding="utf-8") as fh:
-            return int(json.load(fh)["srid"])
-    if default is None:
-        raise FileNotFoundError(f"no CRS recorded beside {path}")
-    return default
+def write_crs(spark: SparkSession, path: str, srid: int) -> None:
+    """Record the CRS of a boundary table beside it, on the same file system."""
+    spark.createDataFrame([(srid, f"EPSG:{srid}")], "srid int, crs string").coalesce(1).write.mode("overwrite").json(f"{path}{CRS_SUFFIX}")
 
 
 def write_boundaries(df: DataFrame, path: str, srid: int = GRID_SRID, max_rows: int | None = None, compression: str = "snappy") -> None:
@@ -117,12 +99,7 @@ def write_boundaries(df: DataFrame, path: str, srid: int = GRID_SRID, max_rows:
     if max_rows:
         writer = writer.option("maxRecordsPerFile", int(max_rows))
     writer.parquet(path)
-    write_crs(path, srid)
-
-
-def read_boundary_files(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """Read a boundary table written by :func:`write_boundaries` with its CRS."""
-    return spark.read.parquet(path), read_crs(path)
+    write_crs(df.sparkSession, path, srid)
 
 
 def convert_boundary_files(spark: SparkSession, layers: dict[str, tuple[str, str]], dest: str) -> DataFrame:

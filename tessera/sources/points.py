@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +29,9 @@ POINT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in POINT_COLUMNS])
 CSV_NULL = "\u0000"
 
 
-def header_names(header_path: str) -> list[str]:
+def header_names(spark: SparkSession, header_path: str) -> list[str]:
     """Column names from a one-line header file, lower-cased."""
-    if not os.path.exists(header_path):
-        raise FileNotFoundError(f"point header file {header_path!r} is missing")
-    with open(header_path, encoding="utf-8") as fh:
-        line = fh.readline().strip()
+    line = spark.read.text(header_path).first().value
     names = [n.strip().strip('"').lower() for n in line.split(",")]
     expected = [n for n, _ in POINT_COLUMNS]
     if names != expected:
@@ -50,7 +45,7 @@ def read_point_files(spark: SparkSession, folder: str, header_path: str) -> Data
     Values that do not parse as their column type become NULL; the file each
     row came from is kept as ``source_file``.
     """
-    header_names(header_path)
+    header_names(spark, header_path)
     df = (
         spark.read.schema(POINT_SCHEMA)
         .option("header", False)
