@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tessera.session import remember
+
 VERTEX = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 RING = T.ArrayType(VERTEX)
 POLYGON = T.ArrayType(RING)
@@ -30,4 +32,5 @@ class Geography:
     srid: int = GRID_SRID
 
     def zones(self) -> DataFrame:
-        return self.df.select("id", "geometry")
+        """``id`` and ``geometry``; always the same object, which carries the tables derived from it."""
+        return remember(self.df, "zones", lambda: self.df.select("id", "geometry"))

@@ -1,4 +1,4 @@
-"""Zone adjacency (shared boundary of positive length) and connected pieces of land."""
+"""Zone adjacency: shared boundary of positive length."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import overlay as O
 from tessera.operators.geometry import edge_table
-from tessera.session import cut_lineage
-
-_MAX_ROUNDS = 10_000
 
 
 def shared_boundaries(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL) -> DataFrame:
@@ -26,27 +23,3 @@ def shared_boundaries(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL) ->
     oy = F.least(F.greatest(py1, py2), F.greatest(qy1, qy2)) - F.greatest(F.least(py1, py2), F.least(qy1, qy2))
     overlap = F.when(along_x, ox).otherwise(oy) > 0
     return j.filter(collinear & overlap).select(F.col("l_id").alias("a"), F.col("r_id").alias("b")).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """``id, component``: the smallest node ID reachable from each node.
-
-    Minimum-label propagation: each round every node takes the smallest
-    label among itself and its neighbours, until no label changes.  Each
-    round is a join and a grouped minimum over the edge list; lineage is cut
-    every few rounds so long chains stay cheap to plan and to recover.
-    """
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = cut_lineage(und)
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("component")))
-    for i in range(_MAX_ROUNDS):
-        via = und.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(
-            F.min("component").alias("_m")
-        )
-        nxt = labels.join(via, "id", "left").select("id", F.least("component", F.coalesce("_m", "component")).alias("component"))
-        nxt = cut_lineage(nxt) if (i + 1) % checkpoint_every == 0 else nxt.persist()
-        changed = nxt.join(labels.withColumnRenamed("component", "_old"), "id").filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if not changed:
-            return labels
-    raise RuntimeError("label propagation did not converge")

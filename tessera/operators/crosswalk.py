@@ -9,7 +9,7 @@ from tessera.functions.measures import round_measures
 from tessera.model import Geography
 from tessera.operators import overlay as O
 from tessera.operators.geometry import edge_table, geometry_area
-from tessera.session import reuse_for
+from tessera.session import cut_lineage, remember
 
 
 class RefusedOverlay(ValueError):
@@ -43,7 +43,7 @@ def self_crossing_rings(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL)
 
 def crossing_zones(zones: DataFrame) -> DataFrame:
     """``id`` of every zone with a ring that crosses itself."""
-    return reuse_for("self-crossing", [zones], lambda: self_crossing_rings(zones)).select("id").distinct()
+    return remember(zones, "self-crossing", lambda: cut_lineage(self_crossing_rings(zones).select("id").distinct()))
 
 
 def check_overlay(left: Geography, right: Geography, allow_crossing: bool = False) -> None:
@@ -69,23 +69,23 @@ def without_crossings(zones: DataFrame) -> DataFrame:
     crossing = crossing_zones(zones)
     if crossing.isEmpty():
         return zones
-    return reuse_for("even-odd", [zones], lambda: zones.join(crossing, "id", "left_anti").select("id", "geometry").unionByName(
-        O.even_odd_interiors(zones.join(crossing, "id", "left_semi"))))
+    return remember(zones, "even-odd", lambda: cut_lineage(zones.join(crossing, "id", "left_anti").select("id", "geometry").unionByName(
+        O.even_odd_interiors(zones.join(crossing, "id", "left_semi")))))
 
 
 def pair_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
     """``a, b, overlap_area`` of every meeting pair.
 
-    The intersection is symmetric, so both directions share one table.
+    The intersection is symmetric, so both directions share one table, kept with one of the two objects.
     """
-    if left.semanticHash() > right.semanticHash():
+    if id(left) > id(right):
         return pair_overlaps(right, left).select(F.col("b").alias("a"), F.col("a").alias("b"), "overlap_area")
-    return reuse_for("overlaps", [left, right], lambda: O.intersection_area(left, right, O.intersecting_pairs(left, right)))
+    return remember(left, "overlaps", lambda: cut_lineage(O.intersection_area(left, right, O.intersecting_pairs(left, right))), right)
 
 
 def hull_mask(zones: DataFrame) -> DataFrame:
-    """Coverage mask of a layer's convex hulls, built once per session and layer."""
-    return reuse_for("hull-mask", [zones], lambda: O.coverage_mask(O.convex_hulls(zones)))
+    """Coverage mask of a layer's convex hulls, kept with the layer."""
+    return remember(zones, "hull-mask", lambda: cut_lineage(O.coverage_mask(O.convex_hulls(zones))))
 
 
 def zone_areas(zones: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def area_overlap(left: Geography, right: Geography, min_share: float = 0.01, cli
     lz, rz = (without_crossings(g.zones()) if allow_crossing else g.zones() for g in (left, right))
     overlap = pair_overlaps(lz, rz)
     if clip:
-        clipped = reuse_for("clipped-area", [lz, rz], lambda: O.clipped_area(lz, hull_mask(rz)))
+        clipped = O.clipped_area(lz, hull_mask(rz))
         original = clipped.select(F.col("id").alias("a"), F.col("clipped_area").alias("original_area"))
     else:
         original = zone_areas(lz).select(F.col("id").alias("a"), F.col("area").alias("original_area"))

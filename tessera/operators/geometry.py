@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import reuse_for
+from tessera.session import cut_lineage, remember
 
 
 def _get(arr: Column, i) -> Column:
@@ -141,7 +141,7 @@ def edge_table(zones: DataFrame, id_col: str = "id", oriented: bool = False) ->
     hole clockwise, which makes the winding number the even-odd indicator; the
     area and overlay integrals need that, containment tests do not.
     """
-    return reuse_for(f"edges-{id_col}-{oriented}", [zones], lambda: _build_edges(zones, id_col, oriented))
+    return remember(zones, f"edges-{id_col}-{oriented}", lambda: cut_lineage(_build_edges(zones, id_col, oriented)))
 
 
 def _build_edges(zones: DataFrame, id_col: str, oriented: bool) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.postcodes import normalise_postcode
 from tessera.model import GRID_SRID, Geography
 from tessera.operators.spatial_join import DEFAULT_CELL, zone_hits
-from tessera.session import reuse_for
+from tessera.session import cut_lineage
 
 
 def make_points(points: DataFrame, x_col: str = "eastings", y_col: str = "northings", srid: int = GRID_SRID) -> DataFrame:
@@ -60,19 +60,13 @@ def wide_lookup(points: DataFrame, geographies: list[Geography], cell=DEFAULT_CE
     points, or NULL when no point lies in a zone of that layer; the rows are
     every combination of those values.  Exactly repeated points count once.
     """
-    hits = layer_hits_table(points, geographies, cell)
+    hits = with_layer_hits(distinct_points(points), geographies, cell)
     return combine_hits(hits, [g.alias for g in geographies])
 
 
 def layer_hits_table(points: DataFrame, geographies: list[Geography], cell=DEFAULT_CELL) -> DataFrame:
-    """Distinct points with their zone arrays in every layer, materialised once per session.
-
-    Every lookup job of a session that reads the same points and layers
-    shares this table instead of assigning the points again.
-    """
-    tag = "layer-hits-" + "-".join(f"{g.alias}:{g.srid}" for g in geographies) + f"-{cell}"
-    return reuse_for(tag, [points] + [g.zones() for g in geographies],
-                     lambda: with_layer_hits(distinct_points(points), geographies, cell))
+    """Distinct points with their zone arrays in every layer, materialised for jobs that read them more than once."""
+    return cut_lineage(with_layer_hits(distinct_points(points), geographies, cell))
 
 
 def combine_hits(hits: DataFrame, aliases: list[str]) -> DataFrame:

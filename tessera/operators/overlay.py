@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.geometry import edge_table, geometry_area
-from tessera.operators.spatial_join import DEFAULT_CELL, attach_index, containing_zones, zone_cell_index
-from tessera.session import ship_package
+from tessera.operators.spatial_join import DEFAULT_CELL, attach_index, containing_zones, zone_index
 
 # Width of the x buckets of the area integral and of the contact grid, in grid metres.
 DEFAULT_BUCKET = 5000.0
@@ -103,7 +102,7 @@ def ring_first_vertices(zones: DataFrame) -> DataFrame:
 def vertex_containment(inner: DataFrame, outer: DataFrame, cell=DEFAULT_CELL) -> DataFrame:
     """``inner_id, outer_id`` where a ring's first vertex of ``inner`` lies inside ``outer``."""
     pts = ring_first_vertices(inner).withColumnRenamed("id", "inner_id")
-    joined = attach_index(pts, zone_cell_index(outer, cell), "x", "y", cell)
+    joined = attach_index(pts, zone_index(outer, cell), "x", "y")
     hits = F.when(F.col("zones").isNull(), F.array().cast("array<string>")).otherwise(
         containing_zones(F.col("zones"), F.col("x"), F.col("y"))
     )
@@ -185,36 +184,36 @@ def intersection_area(left: DataFrame, right: DataFrame, pairs: DataFrame | None
 
 # ---------------------------------------------------------------- hulls and mask
 
-def _hull_xy(xs, ys):
-    """Convex hull (anticlockwise, from the lowest-then-leftmost vertex, no collinear points, closed)."""
-    pts = sorted(set(zip(xs.tolist(), ys.tolist())))
-    if len(pts) < 3:
-        ring = pts + pts[:1]
-        return np.array([c for p in ring for c in p], dtype=float)
-
-    def cross(o, a, b):
-        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
-
-    lower, upper = [], []
-    for p in pts:
-        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
-            lower.pop()
-        lower.append(p)
-    for p in reversed(pts):
-        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
-            upper.pop()
-        upper.append(p)
-    hull = lower[:-1] + upper[:-1]
-    start = min(range(len(hull)), key=lambda i: (hull[i][1], hull[i][0]))
-    hull = hull[start:] + hull[:start]
-    hull.append(hull[0])
-    return np.array([c for p in hull for c in p], dtype=float)
-
-
 def _hull_udf():
+    # Defined in here so that Spark ships the code itself and executors need no copy of this package.
+    def hull_xy(xs, ys):
+        """Convex hull (anticlockwise, from the lowest-then-leftmost vertex, no collinear points, closed)."""
+        pts = sorted(set(zip(xs.tolist(), ys.tolist())))
+        if len(pts) < 3:
+            ring = pts + pts[:1]
+            return np.array([c for p in ring for c in p], dtype=float)
+
+        def cross(o, a, b):
+            return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
+
+        lower, upper = [], []
+        for p in pts:
+            while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
+                lower.pop()
+            lower.append(p)
+        for p in reversed(pts):
+            while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
+                upper.pop()
+            upper.append(p)
+        hull = lower[:-1] + upper[:-1]
+        start = min(range(len(hull)), key=lambda i: (hull[i][1], hull[i][0]))
+        hull = hull[start:] + hull[:start]
+        hull.append(hull[0])
+        return np.array([c for p in hull for c in p], dtype=float)
+
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def hull_coords(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        return pd.Series([_hull_xy(x, y) for x, y in zip(xs, ys)])
+        return pd.Series([hull_xy(x, y) for x, y in zip(xs, ys)])
 
     return hull_coords
 
@@ -228,7 +227,6 @@ def convex_hulls(zones: DataFrame) -> DataFrame:
     vs = F.flatten(F.flatten(F.col("geometry")))
     xs = F.transform(vs, lambda v: v["x"])
     ys = F.transform(vs, lambda v: v["y"])
-    ship_package(zones.sparkSession)
     flat = zones.select("id", _hull_udf()(xs, ys).alias("_h"))
     n = F.size("_h") / 2
     hull = F.transform(

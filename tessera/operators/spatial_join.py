@@ -4,29 +4,31 @@ Containment is the even-odd rule: a horizontal ray from the point to the
 right crosses the zone's boundary an odd number of times.  A point lying on
 an edge or a vertex is inside no zone.
 
-The zones are indexed once into grid cells.  Cell ``(cx, cy)`` lists every
-zone whose bounding box meets the cell, and for each such zone the edges that
-span the cell's horizontal band and reach the cell's left side or beyond.
-Those are exactly the edges a ray from any point of the cell can meet, so
-the crossing count per zone is complete.  The index depends only on the
-zones, never on the points, so it is broadcast after a size check and the
-point table is joined without a shuffle; the crossing count is an array
-aggregate evaluated per point row.  Above the size limit the same equi-join
-runs as a shuffle join on the cell key.
+The zones are indexed once into square grid cells.  Of each zone a cell holds
+only the edges that come near it.  All edges further right are summed up in
+``flips``: the heights at which the number of their crossings changes between
+even and odd.  A corner shared by two of them cancels out, so a cell wholly
+inside a zone has no edge and one flip, and a cell outside has no entry.
+Cells with many edges are split until each part holds few.
+
+The index depends only on the zones, never on the points, so it is broadcast
+after a size check and the point table is joined without a shuffle.  Above
+the size limit the same equi-join runs as a shuffle join on the cell key.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.geometry import dedupe_ring, open_ring, ring_edges
-from tessera.session import broadcast_limit, reuse_for
+from tessera.session import broadcast_limit, cut_lineage, remember
 
-# Grid cell width and height in grid metres.  Cells are wide and low: the x
-# extent sets how often a zone's band edges are copied, the y extent how many
-# edges a band holds, and both stay small this way.
-DEFAULT_CELL = (4000.0, 2000.0)
+# Side of a grid cell in grid metres, and the edges above which a cell is split.
+DEFAULT_CELL = 4000.0
+CROWDED = 64
 
 # Bytes per indexed edge and per zone entry once built into a broadcast hash
 # relation (rows, arrays and the hash map around them), used to bound its size.
@@ -34,57 +36,85 @@ _EDGE_BYTES = 160
 _ENTRY_BYTES = 256
 
 
-def cell_size(cell) -> tuple[float, float]:
-    """``(width, height)`` of a cell given as one number (square) or a pair."""
-    if isinstance(cell, (tuple, list)):
-        return float(cell[0]), float(cell[1])
-    return float(cell), float(cell)
+@dataclass(frozen=True)
+class ZoneIndex:
+    """``cells``: parts, cx, cy, zones array<struct<id, edges, flips>>; ``splits``: cx, cy, parts of split cells, if any."""
 
+    cells: DataFrame
+    splits: DataFrame | None
+    cell: float
+    size_bytes: int
 
-def zone_cell_index(zones: DataFrame, cell=DEFAULT_CELL) -> DataFrame:
-    """Grid index of zones: ``cx, cy, zones array<struct<id, edges>>``.
 
-    Each zone row yields its cells directly with array functions (bands of
-    its bounding box, then x cells of each band), so the only shuffle is the
-    final grouping by cell.  The index is kept for reuse within the session.
-    """
-    cw, ch = cell_size(cell)
-    return reuse_for(f"zone-cell-index-{cw}-{ch}", [zones], lambda: _build_index(zones, cw, ch))
+def zone_index(zones: DataFrame, cell: float = DEFAULT_CELL, crowded: int = CROWDED) -> ZoneIndex:
+    """The grid index of a layer, kept with its DataFrame object."""
+    return remember(zones, f"zone-index-{cell}-{crowded}", lambda: _build_index(zones, cell, crowded))
+
+
+def _changes(heights: Column) -> Column:
+    """The values that occur an odd number of times, in order."""
+
+    def add(kept: Column, height: Column) -> Column:
+        paired = F.get(kept, F.size(kept) - 1) == height
+        return F.when(paired, F.slice(kept, 1, F.size(kept) - 1)).otherwise(F.concat(kept, F.array(height)))
+
+    return F.aggregate(F.sort_array(heights), F.array().cast("array<double>"), add)
+
+
+def _narrowed(df: DataFrame, side: Column) -> DataFrame:
+    """Reduce ``edges`` and ``flips`` to what cell ``(cx, cy)`` with this side needs; cells outside the zone vanish."""
+    left, right = F.col("cx") * side, (F.col("cx") + 1) * side
+    bottom, top = F.col("cy") * side, (F.col("cy") + 1) * side
+    boxed = df.withColumns({"_l": left, "_r": right, "_b": bottom, "_t": top})
+
+    def held(y: Column) -> Column:
+        return F.greatest("_b", F.least("_t", y))
+
+    def in_rows(e: Column) -> Column:
+        return (F.least(e["y1"], e["y2"]) <= F.col("_t")) & (F.greatest(e["y1"], e["y2"]) >= F.col("_b"))
+
+    near = F.filter("edges", lambda e: in_rows(e) & (F.least(e["x1"], e["x2"]) <= F.col("_r")) & (F.greatest(e["x1"], e["x2"]) >= F.col("_l")))
+    beyond = F.filter("edges", lambda e: in_rows(e) & (F.least(e["x1"], e["x2"]) > F.col("_r")))
+    ends = F.flatten(F.transform(beyond, lambda e: F.array(held(e["y1"]), held(e["y2"]))))
+    flips = F.filter(_changes(F.concat(F.transform("flips", held), ends)), lambda y: y < F.col("_t"))
+    out = boxed.withColumns({"edges": near, "flips": flips}).drop("_l", "_r", "_b", "_t")
+    return out.filter((F.size("edges") > 0) | (F.size("flips") > 0))
 
 
-def _build_index(zones: DataFrame, cw: float, ch: float) -> DataFrame:
+def _build_index(zones: DataFrame, cell: float, crowded: int) -> ZoneIndex:
     edges = F.flatten(
         F.transform("geometry", lambda poly: F.flatten(F.transform(poly, lambda r: ring_edges(open_ring(dedupe_ring(r))))))
     )
-    z = zones.select("id", edges.alias("e"))
-    z = z.filter(F.size("e") > 0).select(
-        "id",
-        "e",
-        F.array_min(F.transform("e", lambda e: F.least(e["x1"], e["x2"]))).alias("xmin"),
-        F.array_max(F.transform("e", lambda e: F.greatest(e["x1"], e["x2"]))).alias("xmax"),
-        F.array_min(F.transform("e", lambda e: F.least(e["y1"], e["y2"]))).alias("ymin"),
-        F.array_max(F.transform("e", lambda e: F.greatest(e["y1"], e["y2"]))).alias("ymax"),
-    )
-    z = z.withColumn("box", F.struct("xmin", "xmax", "ymin", "ymax"))
-    bands = z.select(
-        "id", "e", "xmin", "xmax", "box",
-        F.explode(F.sequence(F.floor(F.col("ymin") / ch), F.floor(F.col("ymax") / ch))).alias("cy"),
-    )
-    lo = F.col("cy") * F.lit(ch)
-    hi = (F.col("cy") + 1) * F.lit(ch)
-    bands = bands.select(
-        "id", "xmin", "xmax", "cy", "box",
-        F.filter("e", lambda e: (F.least(e["y1"], e["y2"]) < hi) & (F.greatest(e["y1"], e["y2"]) >= lo)).alias("band"),
-    )
-    cells = bands.select(
-        "id", "cy", "band", "box",
-        F.explode(F.sequence(F.floor(F.col("xmin") / cw), F.floor(F.col("xmax") / cw))).alias("cx"),
-    )
-    left = F.col("cx") * F.lit(cw)
-    cells = cells.select(
-        "cx", "cy", "id", "box", F.filter("band", lambda e: F.greatest(e["x1"], e["x2"]) >= left).alias("edges")
-    ).filter(F.size("edges") > 0)
-    return cells.groupBy("cx", "cy").agg(F.collect_list(F.struct("id", "box", "edges")).alias("zones"))
+    z = zones.select("id", edges.alias("edges")).filter(F.size("edges") > 0)
+
+    def span(low: str, high: str) -> Column:
+        first = F.array_min(F.transform("edges", lambda e: F.least(e[low], e[high])))
+        last = F.array_max(F.transform("edges", lambda e: F.greatest(e[low], e[high])))
+        return F.sequence(F.floor(first / cell), F.floor(last / cell))
+
+    # First the rows of cells that a zone meets, each with its own edges only, then the cells of each row.
+    rows = z.select("id", "edges", span("x1", "x2").alias("_xs"), F.explode(span("y1", "y2")).alias("cy"))
+    bottom, top = F.col("cy") * cell, (F.col("cy") + 1) * cell
+    in_row = F.filter("edges", lambda e: (F.least(e["y1"], e["y2"]) <= top) & (F.greatest(e["y1"], e["y2"]) >= bottom))
+    rows = rows.select("id", "cy", "_xs", in_row.alias("edges"), F.array().cast("array<double>").alias("flips"))
+    entries = cut_lineage(_narrowed(rows.select("id", "cy", "edges", "flips", F.explode("_xs").alias("cx")), F.lit(cell)))
+
+    held = entries.groupBy("cx", "cy").agg(F.sum(F.size("edges")).alias("_n")).filter(F.col("_n") > crowded)
+    splits = cut_lineage(held.select("cx", "cy", F.ceil(F.sqrt(F.col("_n") / crowded)).alias("parts")))
+    if splits.isEmpty():
+        splits = None
+        entries = entries.withColumn("parts", F.lit(1).cast("long"))
+    else:
+        whole = entries.join(splits, ["cx", "cy"], "left_anti").withColumn("parts", F.lit(1).cast("long"))
+
+        def inner(c: str) -> Column:
+            return F.sequence(F.col(c) * F.col("parts"), (F.col(c) + 1) * F.col("parts") - 1)
+
+        parts = entries.join(splits, ["cx", "cy"]).withColumn("cy", F.explode(inner("cy"))).withColumn("cx", F.explode(inner("cx")))
+        entries = whole.unionByName(_narrowed(parts, F.lit(cell) / F.col("parts")))
+    cells = cut_lineage(entries.groupBy("parts", "cx", "cy").agg(F.collect_list(F.struct("id", "edges", "flips")).alias("zones")))
+    size = cells.select(F.explode("zones").alias("z")).agg(F.sum(F.size("z.edges") * _EDGE_BYTES + 2 * _ENTRY_BYTES)).first()[0]
+    return ZoneIndex(cells, splits, cell, size or 0)
 
 
 # Added to the crossing count when the point lies on an edge; larger than any count.
@@ -105,58 +135,48 @@ def _edge_code(e: Column, px: Column, py: Column) -> Column:
     return F.when(on_edge, F.lit(_ON_EDGE)).when(crossing, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def _in_box(z: Column, px: Column, py: Column) -> Column:
-    b = z["box"]
-    return (px >= b["xmin"]) & (px <= b["xmax"]) & (py >= b["ymin"]) & (py <= b["ymax"])
-
-
-def _edge_sum(z: Column, px: Column, py: Column) -> Column:
-    return F.aggregate(z["edges"], F.lit(0).cast("long"), lambda acc, e: acc + _edge_code(e, px, py))
+def _crossings(z: Column, px: Column, py: Column) -> Column:
+    """Crossings of a rightward ray with a zone, up to an even number; ``_ON_EDGE`` or more if the point is on an edge."""
+    beyond = F.size(F.filter(z["flips"], lambda y: y <= py)).cast("long")
+    return F.aggregate(z["edges"], beyond, lambda acc, e: acc + _edge_code(e, px, py))
 
 
 def containing_zones(zones_col: Column, px: Column, py: Column) -> Column:
-    """IDs of the zones in an index entry that contain ``(px, py)``.
-
-    Zones whose bounding box misses the point are skipped; for the others one
-    pass over the edges yields both the crossing count and the on-edge flag.
-    """
-    near = F.filter(zones_col, lambda z: _in_box(z, px, py))
-    coded = F.transform(near, lambda z: F.struct(z["id"].alias("id"), _edge_sum(z, px, py).alias("c")))
+    """IDs of the zones in an index entry that contain ``(px, py)``."""
+    coded = F.transform(zones_col, lambda z: F.struct(z["id"].alias("id"), _crossings(z, px, py).alias("c")))
     return F.transform(F.filter(coded, lambda s: (s["c"] < _ON_EDGE) & (s["c"] % 2 == 1)), lambda s: s["id"])
 
 
 def boundary_hit(zones_col: Column, px: Column, py: Column) -> Column:
     """True when ``(px, py)`` lies on an edge of any zone in an index entry."""
-    near = F.filter(zones_col, lambda z: _in_box(z, px, py))
-    return F.exists(near, lambda z: _edge_sum(z, px, py) >= _ON_EDGE)
+    return F.exists(zones_col, lambda z: _crossings(z, px, py) >= _ON_EDGE)
 
 
-def index_bytes(index: DataFrame) -> int:
-    """Upper estimate of the in-memory size of a zone index."""
-    row = index.select(
-        F.sum(F.aggregate("zones", F.lit(0).cast("long"), lambda a, z: a + F.size(z["edges"]))).alias("e"),
-        F.sum(F.size("zones")).alias("z"),
-        F.count("*").alias("c"),
-    ).first()
-    return int((row["e"] or 0) * _EDGE_BYTES + ((row["z"] or 0) + (row["c"] or 0)) * _ENTRY_BYTES)
+def attach_index(points: DataFrame, index: ZoneIndex, x: str, y: str) -> DataFrame:
+    """Left-join each point row to its cell's index entry (column ``zones``)."""
+    small = index.size_bytes <= broadcast_limit(points.sparkSession)
 
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
-def attach_index(points: DataFrame, index: DataFrame, x: str, y: str, cell: float) -> DataFrame:
-    """Left-join each point row to its cell's index entry (column ``zones``)."""
-    cw, ch = cell_size(cell)
-    keyed = points.withColumn("_cx", F.floor(F.col(x) / cw)).withColumn("_cy", F.floor(F.col(y) / ch))
-    idx = index.withColumnRenamed("cx", "_cx").withColumnRenamed("cy", "_cy")
-    if index_bytes(index) <= broadcast_limit(points.sparkSession):
-        idx = F.broadcast(idx)
-    return keyed.join(idx, ["_cx", "_cy"], "left").drop("_cx", "_cy")
+    def cell_of(c: str) -> Column:
+        return F.floor(F.col(c) / (F.lit(index.cell) / F.col("_parts")))
+
+    keyed = points.withColumn("_parts", F.lit(1).cast("long"))
+    if index.splits is not None:
+        coarse = points.withColumns({"_cx": F.floor(F.col(x) / index.cell), "_cy": F.floor(F.col(y) / index.cell)})
+        splits = index.splits.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("parts").alias("_split"))
+        keyed = coarse.join(side(splits), ["_cx", "_cy"], "left").withColumn("_parts", F.coalesce("_split", F.lit(1).cast("long"))).drop("_split")
+    keyed = keyed.withColumns({"_cx": cell_of(x), "_cy": cell_of(y)})
+    cells = index.cells.select(F.col("parts").alias("_parts"), F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "zones")
+    return keyed.join(side(cells), ["_parts", "_cx", "_cy"], "left").drop("_parts", "_cx", "_cy")
 
 
 def zone_hits(
-    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", out: str = "zones_hit", cell=DEFAULT_CELL
+    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", out: str = "zones_hit", cell: float = DEFAULT_CELL
 ) -> DataFrame:
     """Add ``out``: array of IDs of zones containing each point (empty if none)."""
-    index = zone_cell_index(zones, cell)
-    joined = attach_index(points, index, x, y, cell)
+    joined = attach_index(points, zone_index(zones, cell), x, y)
     hits = F.when(F.col("zones").isNull(), F.array().cast("array<string>")).otherwise(
         containing_zones(F.col("zones"), F.col(x), F.col(y))
     )
@@ -164,7 +184,7 @@ def zone_hits(
 
 
 def assign_points(
-    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", zone_col: str = "zone", cell=DEFAULT_CELL
+    points: DataFrame, zones: DataFrame, x: str = "x", y: str = "y", zone_col: str = "zone", cell: float = DEFAULT_CELL
 ) -> DataFrame:
     """Left spatial join: one row per point row and containing zone.
 

@@ -16,7 +16,7 @@ from tessera.operators.quality import check_required as required_check
 from tessera.operators.quality import check_unique_columns, run_checks
 from tessera.sources.points import read_code_dictionary
 from tessera.sources.tables import read_table
-from tessera.session import reuse_for, work_dir
+from tessera.session import cut_lineage, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +39,11 @@ def conform_national_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """The 15-column constituency catalogue (not written), built once per session and input."""
+    """The 15-column constituency catalogue (not published), materialised since its checks read it several times."""
     sources = conformed_sources(spark, root)
     dictionary = read_code_dictionary(spark, root)
     three = read_table(spark, root, "three_codes")
-    return reuse_for("catalogue", [sources, dictionary, three], lambda: C.build_catalogue(sources, dictionary, three))
+    return cut_lineage(C.build_catalogue(sources, dictionary, three))
 
 
 def build_zone_catalogue(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

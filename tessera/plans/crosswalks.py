@@ -116,9 +116,9 @@ def combined_crosswalks(spark: SparkSession, root: str, pairs=DEFAULT_PAIRS, out
     concerned; the others are still published.
     """
     layers = tuple(dict.fromkeys([p for ab in pairs for p in ab]))
-    inputs = inputs or population_inputs(spark, root, layers)
     base = output or work_dir(spark, "crosswalks")
     geos = {layer: load_layer(spark, root, layer) for layer in layers}
+    inputs = inputs or population_inputs(spark, root, list(geos.values()))
     write_crossing_zones(geos, f"{base}/self_crossing.parquet")
     labels, refused = [], []
     for a, b in pairs:

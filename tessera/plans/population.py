@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.model import Geography
 from tessera.operators import population as P
 from tessera.operators.lookups import wide_lookup
 from tessera.sources.layers import load_layer
 from tessera.sources.points import population_rows
 from tessera.sources.tables import read_table
-from tessera.session import reuse_for, work_dir
+from tessera.session import cut_lineage, work_dir
 
 
 @dataclass
@@ -28,26 +29,21 @@ class PopulationInputs:
     weights: DataFrame
 
 
-# Layers of the shared lookup; every population job projects the columns it needs.
-LOOKUP_LAYERS = ("SA", "PARL10", "LAD23", "PARL25")
-
-
-def population_inputs(spark: SparkSession, root: str, layers: tuple[str, ...] = LOOKUP_LAYERS) -> PopulationInputs:
-    """The lookup over every layer (so all jobs of a session share one) and the weights.
+def population_inputs(spark: SparkSession, root: str, geographies: list[Geography]) -> PopulationInputs:
+    """The lookup over small areas and the given layers, and the weights of the small areas.
 
     Projecting the lookup onto ``postcode, sa, a, b`` and removing repeats
     gives exactly the lookup built from those layers alone.
     """
-    layers = tuple(dict.fromkeys(LOOKUP_LAYERS + tuple(layers)))
-    geos = [load_layer(spark, root, layer) for layer in layers]
-    points = read_table(spark, root, "postcode_points")
-    lookup = reuse_for("wide-lookup-" + "-".join(layers), [points] + [g.zones() for g in geos],
-                       lambda: wide_lookup(points, geos))
+    others = [g for g in geographies if g.alias != "sa"]
+    small = next((g for g in geographies if g.alias == "sa"), None) or load_layer(spark, root, "SA")
+    lookup = cut_lineage(wide_lookup(read_table(spark, root, "postcode_points"), [small, *others]))
     counts = P.points_per_area(lookup, "sa")
-    pop = read_table(spark, root, "population")
-    weights = reuse_for("weights-" + "-".join(layers), [points, pop] + [g.zones() for g in geos],
-                        lambda: P.point_weights(counts, population_rows(pop)))
-    return PopulationInputs(lookup, weights)
+    return PopulationInputs(lookup, cut_lineage(P.point_weights(counts, population_rows(read_table(spark, root, "population")))))
+
+
+def load_layers(spark: SparkSession, root: str, *layers: str) -> list[Geography]:
+    return [load_layer(spark, root, layer) for layer in dict.fromkeys(layers)]
 
 
 def layer_lookup(inputs: PopulationInputs, a: str, b: str) -> DataFrame:
@@ -66,7 +62,7 @@ def points_per_area(spark: SparkSession, root: str) -> DataFrame:
 
 def point_weights(spark: SparkSession, root: str) -> DataFrame:
     """Population carried by each postcode of a small area."""
-    inputs = population_inputs(spark, root, ())
+    inputs = population_inputs(spark, root, [])
     return inputs.weights
 
 
@@ -76,13 +72,13 @@ def zone_population(spark: SparkSession, root: str) -> DataFrame:
     The lookup holds one row per combination of small area, old
     constituency and district, as the wide lookup does.
     """
-    inputs = population_inputs(spark, root, ("PARL10", "LAD23"))
+    inputs = population_inputs(spark, root, load_layers(spark, root, "PARL10", "LAD23"))
     return P.zone_population(layer_lookup(inputs, "parl10", "lad23"), inputs.weights, "parl10")
 
 
 def pair_population(spark: SparkSession, root: str, a: str = "PARL10", b: str = "LAD23") -> DataFrame:
     """Population per (a, b) zone pair, NULL zones included."""
-    inputs = population_inputs(spark, root, (a, b))
+    inputs = population_inputs(spark, root, load_layers(spark, root, a, b))
     return P.pair_population(layer_lookup(inputs, a, b), inputs.weights, a.lower(), b.lower())
 
 
@@ -93,14 +89,14 @@ def population_crosswalk(inputs: PopulationInputs, a: str, b: str) -> DataFrame:
 
 def population_overlap(spark: SparkSession, root: str, a: str = "PARL10", b: str = "LAD23") -> DataFrame:
     """Share of each ``a`` zone's population falling in each ``b`` zone."""
-    return population_crosswalk(population_inputs(spark, root, (a, b)), a, b)
+    return population_crosswalk(population_inputs(spark, root, load_layers(spark, root, a, b)), a, b)
 
 
 def build_population_crosswalk(
     spark: SparkSession, root: str, a: str = "PARL10", b: str = "PARL25", output: str | None = None
 ) -> DataFrame:
     """Population crosswalk written sorted by share; returned as read back."""
-    out = population_crosswalk(population_inputs(spark, root, (a, b)), a, b)
+    out = population_crosswalk(population_inputs(spark, root, load_layers(spark, root, a, b)), a, b)
     path = output or f"{work_dir(spark, f'population-{a}-{b}'.lower())}/crosswalk.parquet"
     out.orderBy(F.col("percentage_overlap_pop").asc_nulls_last(), "a", "b").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import quality as Q
 from tessera.operators import validation as V
-from tessera.operators.spatial_join import DEFAULT_CELL, attach_index, boundary_hit, containing_zones, zone_cell_index
+from tessera.operators.spatial_join import DEFAULT_CELL, attach_index, boundary_hit, containing_zones, zone_index
 from tessera.plans.catalogue import catalogue
 from tessera.sources.layers import load_layer
 from tessera.sources.tables import read_table
@@ -82,8 +82,7 @@ def unassigned_points_report(spark: SparkSession, root: str, cell=DEFAULT_CELL)
     )
     frames = []
     for layer in ("SA", "PARL10", "LAD23"):
-        index = zone_cell_index(load_layer(spark, root, layer).zones(), cell)
-        j = attach_index(pts, index, "x", "y", cell)
+        j = attach_index(pts, zone_index(load_layer(spark, root, layer).zones(), cell), "x", "y")
         has_zone = F.when(F.col("zones").isNull(), F.lit(False)).otherwise(
             F.size(containing_zones(F.col("zones"), F.col("x"), F.col("y"))) > 0
         )

@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # Size in bytes above which a side table is joined by shuffle instead of broadcast.
 BROADCAST_LIMIT_KEY = "tessera.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -79,33 +83,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return limit
 
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
-
-    The package is zipped into the shared work folder and added with
-    ``addPyFile``, which is how Python code reaches executors on a cluster.
-    """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    import shutil
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = work_dir(spark, "pyfiles")
-    staging = os.path.join(target.replace("file:", "", 1), "src")
-    shutil.copytree(pkg_dir, os.path.join(staging, "tessera"), ignore=shutil.ignore_patterns("__pycache__"))
-    archive = shutil.make_archive(os.path.join(target.replace("file:", "", 1), "tessera"), "zip", staging)
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
-
-
-_MEMO: dict[tuple, DataFrame] = {}
-_INPUT_STATES: dict[str, tuple] = {}
-
-
 def path_state(spark: SparkSession, path: str) -> tuple | None:
     """Size and newest change time of a file or folder on any file system Spark reads; None if it is absent."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -116,47 +93,15 @@ def path_state(spark: SparkSession, path: str) -> tuple | None:
     return summary.getLength(), summary.getFileCount(), system.getFileStatus(target).getModificationTime()
 
 
-def note_input(spark: SparkSession, path: str) -> None:
-    """Forget all reused tables when an input has changed since it was last read."""
-    state = path_state(spark, path)
-    if _INPUT_STATES.get(path, state) != state:
-        release_reused()
-    _INPUT_STATES[path] = state
-
-
-def reuse(df: DataFrame, tag: str) -> DataFrame:
-    """Materialise a derived table of fixed size (an index, an edge table) once per session.
-
-    Tables are keyed by ``tag`` and the semantic hash of their plan, so two
-    queries of one session that derive the same index from the same inputs
-    share it.  The table is checkpointed into the shared checkpoint folder:
-    it survives the loss of an executor, and its short lineage lets Spark
-    release whatever the original plan held (broadcasts, shuffle files).
-    """
-    key = (df.sparkSession.sparkContext.applicationId, tag, df.semanticHash())
-    hit = _MEMO.get(key)
-    if hit is None:
-        hit = cut_lineage(df)
-        _MEMO[key] = hit
-    return hit
-
-
-def release_reused() -> None:
-    """Forget every table kept by :func:`reuse` (their checkpoint files stay in the checkpoint folder)."""
-    _MEMO.clear()
-
-
-def reuse_for(tag: str, inputs: list[DataFrame], build) -> DataFrame:
-    """Like :func:`reuse`, keyed by the inputs' plans so the derived plan is only built on a miss.
+def remember(df: DataFrame, name: str, build: Callable[[], T], *others: DataFrame) -> T:
+    """What ``build()`` derives from ``df`` (and ``others``), built once and kept with the DataFrame object.
 
-    ``build`` is called with no arguments and returns the DataFrame to
-    materialise; hashing small input plans is cheaper than building and
-    hashing a large derived one.
+    A job that passes one layer to several steps shares its index and edges
+    that way.  They live as long as the object itself, so a job that reads its
+    inputs anew derives everything anew.
     """
-    spark = inputs[0].sparkSession
-    key = (spark.sparkContext.applicationId, tag) + tuple(df.semanticHash() for df in inputs)
-    hit = _MEMO.get(key)
-    if hit is None:
-        hit = cut_lineage(build())
-        _MEMO[key] = hit
-    return hit
+    kept = vars(df).setdefault("_derived", {})
+    key = (name, *map(id, others))
+    if key not in kept:
+        kept[key] = (build(), others)
+    return kept[key][0]

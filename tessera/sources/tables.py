@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.session import note_input
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -14,7 +12,6 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read table ``name`` below ``root``: Parquet stages or headed CSV files."""
     if fmt == "parquet":
-        note_input(spark, table_path(root, name))
         return spark.read.parquet(table_path(root, name))
     if fmt == "csv":
         reader = spark.read.option("header", options.pop("header", True))

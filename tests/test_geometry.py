@@ -1,10 +1,12 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import overlay as O
 from tessera.operators.crosswalk import self_crossing_rings
 from tessera.operators.geometry import geometry_moments
-from tessera.operators.spatial_join import assign_points
+from tessera.operators.spatial_join import assign_points, zone_index
 from tessera.operators.validation import clean_boundaries
 
 from shapes import BOWTIE, DONUT, ELL, SQ, TOUCH, TRI, TWO, ring, zones
@@ -101,3 +103,19 @@ def test_clean_orients_rings(spark):
     hole = [(v.x, v.y) for v in g[0][1]]
     assert shell == [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]
     assert hole == [(4, 4), (4, 6), (6, 6), (6, 4), (4, 4)]
+
+
+def test_crowded_cells_are_split_without_changing_containment(spark):
+    turns = [2 * math.pi * k / 300 for k in range(300)]
+    star = [(50 + (45 if k % 2 else 20) * math.cos(t), 50 + (45 if k % 2 else 20) * math.sin(t)) for k, t in enumerate(turns)]
+    layer = zones(spark, STAR=[[ring(*star)]], DONUT=DONUT)
+    assert zone_index(layer, 40.0).splits.count() > 0
+    places = [(x * 1.7, y * 1.3) for x in range(60) for y in range(60)]
+
+    def inside(x, y, corners):
+        sides = zip(corners, corners[1:] + corners[:1])
+        return sum((y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1) for (x1, y1), (x2, y2) in sides) % 2 == 1
+
+    points = spark.createDataFrame([(k, *place) for k, place in enumerate(places)], "pid int, x double, y double")
+    found = {r.pid for r in assign_points(points, layer, cell=40.0).collect() if r.zone == "STAR"}
+    assert found == {k for k, (x, y) in enumerate(places) if inside(x, y, star)}

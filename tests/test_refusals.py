@@ -1,12 +1,11 @@
 """Changed inputs, and layers that must not be overlaid."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators.components import connected_components
 from tessera.operators.crosswalk import RefusedOverlay, area_overlap, check_overlay
 from tessera.plans.quality import validate_boundary_layers
-from tessera.session import reuse_for
+from tessera.session import remember
 from tessera.sources.layers import read_boundaries
 from tessera.sources.tables import read_table
 
@@ -60,7 +59,7 @@ def test_every_layer_and_row_is_validated(spark, tmp_path):
 def test_a_rewritten_table_is_read_anew(spark, tmp_path):
     def total():
         table = read_table(spark, str(tmp_path), "t")
-        return reuse_for("count", [table], lambda: table.agg(F.count("*").alias("n"))).first().n
+        return remember(table, "count", table.count)
 
     for rows in (3, 7):
         spark.range(rows).write.mode("overwrite").parquet(str(tmp_path / "t.parquet"))
