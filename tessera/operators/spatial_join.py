@@ -77,15 +77,19 @@ def _narrowed(df: DataFrame, side: Column) -> DataFrame:
     beyond = F.filter("edges", lambda e: in_rows(e) & (F.least(e["x1"], e["x2"]) > F.col("_r")))
     ends = F.flatten(F.transform(beyond, lambda e: F.array(held(e["y1"]), held(e["y2"]))))
     flips = F.filter(_changes(F.concat(F.transform("flips", held), ends)), lambda y: y < F.col("_t"))
-    out = boxed.withColumns({"edges": near, "flips": flips}).drop("_l", "_r", "_b", "_t")
-    return out.filter((F.size("edges") > 0) | (F.size("flips") > 0))
+    # A generator drops the empty entries, so that no filter repeats these expressions.
+    entry = F.array(F.struct(near.alias("edges"), flips.alias("flips")))
+    met = F.explode(F.filter(entry, lambda e: (F.size(e["edges"]) > 0) | (F.size(e["flips"]) > 0)))
+    kept = [c for c in df.columns if c not in ("edges", "flips")]
+    return boxed.select(*kept, met.alias("_e")).select(*kept, "_e.*")
 
 
 def _build_index(zones: DataFrame, cell: float, crowded: int) -> ZoneIndex:
     edges = F.flatten(
         F.transform("geometry", lambda poly: F.flatten(F.transform(poly, lambda r: ring_edges(open_ring(dedupe_ring(r))))))
     )
-    z = zones.select("id", edges.alias("edges")).filter(F.size("edges") > 0)
+    # Layers come in few files; their zones are spread over all cores.
+    z = zones.repartition(zones.sparkSession.sparkContext.defaultParallelism).select("id", edges.alias("edges")).filter(F.size("edges") > 0)
 
     def span(low: str, high: str) -> Column:
         first = F.array_min(F.transform("edges", lambda e: F.least(e[low], e[high])))
