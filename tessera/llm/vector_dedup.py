@@ -38,47 +38,60 @@ def rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def bucket_plan(rows: int, size: int, threshold: float) -> list[list[int]]:
-    """Code bits that make up each table's bucket key.
+def bucket_plan(rows: int, size: int, threshold: float) -> tuple[int, int]:
+    """Bits of a bucket key, and number of tables.
 
     More rows take more bits a key, and more tables so that two vectors at the
     threshold share a bucket of some table with probability 1 - ``MISSED``.
     """
     bits = min(size, max(1, math.ceil(math.log2(max(2, rows / BUCKET)))))
     agree = (1 - math.acos(threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(MISSED) / math.log(1 - agree))
-    random = np.random.default_rng(bits)
-    return [sorted(random.choice(size, bits, replace=False).tolist()) for _ in range(tables)]
+    return bits, math.ceil(math.log(MISSED) / math.log(1 - agree))
 
 
-def encode_vectors(vectors: DataFrame, plan: dict[int, list[list[int]]]) -> DataFrame:
-    """One row per vector and table: id, n, label, vector, size, table and bucket."""
+def bucket_planes(size: int, bits: int, tables: int) -> np.ndarray:
+    """Random directions whose signs are the key bits, the same in every process.
+
+    Every bit of every table has a direction of its own, drawn independently:
+    a pair that differs in one table is as likely as any other to meet in the next.
+    """
+    return np.random.default_rng([size, bits]).normal(size=(size, tables * bits))
+
+
+def bucket_keys(vectors: np.ndarray, planes: np.ndarray, tables: int) -> np.ndarray:
+    """The bucket key of each vector in each table, as bytes: vectors x tables x bytes."""
+    return np.packbits((vectors @ planes > 0).reshape(len(vectors), tables, -1), axis=2)
+
+
+def encode_vectors(vectors: DataFrame, plan: dict[int, tuple[int, int]]) -> DataFrame:
+    """One row per vector and table: id, n, label, vector, size, table, bucket, and the vector's keys in all tables."""
 
     def build():
-        turns = {size: rotation(size) for size in plan}
+        planes = {size: bucket_planes(size, *shape) for size, shape in plan.items()}
 
         def one(batch: pa.RecordBatch) -> Iterator[dict]:
             rows = batch.to_pydict()
-            for size, tables in plan.items():
+            for size, (_, tables) in plan.items():
                 at = [k for k, vector in enumerate(rows["vector"]) if len(vector) == size]
                 if not at:
                     continue
-                signs = np.array([rows["vector"][k] for k in at], float) @ turns[size] > 0
+                keys = bucket_keys(np.array([rows["vector"][k] for k in at], float), planes[size], tables)
                 columns = {name: [rows[name][k] for k in at] for name in ("id", "n", "label", "vector")}
-                for table, bits in enumerate(tables):
-                    keys = [key.tobytes() for key in np.packbits(signs[:, bits], axis=1)]
-                    yield columns | {"size": [size] * len(at), "table": [table] * len(at), "bucket": keys}
+                columns |= {"size": [size] * len(at), "keys": [key.tobytes() for key in keys]}
+                for table in range(tables):
+                    yield columns | {"table": [table] * len(at), "bucket": [key.tobytes() for key in keys[:, table]]}
 
         return one
 
-    schema = "id long, n long, label string, vector array<double>, size int, table int, bucket binary"
+    schema = "id long, n long, label string, vector array<double>, size int, keys binary, table int, bucket binary"
     return map_slices(vectors, build, schema)
 
 
-def link_block(vectors: np.ndarray, weights: np.ndarray, parts: np.ndarray, earlier: list[list[int]], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def link_block(vectors: np.ndarray, weights: np.ndarray, parts: np.ndarray, earlier: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Weight of the vectors linked with each vector of a block, and the first row of its local component.
 
-    Pairs that share a bucket of an ``earlier`` table were counted there.
+    ``earlier`` has the vectors' keys in the tables before this one; pairs that
+    share one of them were counted there.
     """
     size = vectors.shape[1]
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -95,8 +108,8 @@ def link_block(vectors: np.ndarray, weights: np.ndarray, parts: np.ndarray, earl
         a, b = first[start : start + PAIRS], second[start : start + PAIRS]
         near = (unit[a] * unit[b]).sum(1) >= threshold
         a, b = a[near], b[near]
-        for bits in earlier:
-            new = (codes[a][:, bits] != codes[b][:, bits]).any(1)
+        for table in range(earlier.shape[1]):
+            new = (earlier[a, table] != earlier[b, table]).any(1)
             a, b = a[new], b[new]
         kept.append((a, b))
     if kept:
@@ -139,7 +152,8 @@ def link_vectors(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
         order = np.argsort(ids, kind="stable")
         vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
         size, table = block["size"][0].as_py(), block["table"][0].as_py()
-        links, roots = link_block(vectors, block["n"].to_numpy()[order], block["part"].to_numpy()[order], plan[size][:table], threshold)
+        earlier = np.frombuffer(b"".join(block["keys"].to_pylist()), np.uint8).reshape(len(ids), plan[size][1], -1)[order, :table]
+        links, roots = link_block(vectors, block["n"].to_numpy()[order], block["part"].to_numpy()[order], earlier, threshold)
         found = links > 0
         return pa.table({"a": ids[order][found], "b": ids[order][roots[found]], "links": links[found]})
 

@@ -57,6 +57,20 @@ def test_sketches_estimate_similarity():
     assert (single != text_dedup.EMPTY).all() and (none == text_dedup.EMPTY).all()
 
 
+def test_close_vectors_meet_however_many_there_are():
+    random_numbers = np.random.default_rng(7)
+    a, other = random_numbers.normal(size=(2, 50_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (a * other).sum(1, keepdims=True) * a
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    b = 0.98 * a + np.sqrt(1 - 0.98**2) * other
+    for rows in (2_000, 10_000_000):
+        bits, tables = vector_dedup.bucket_plan(rows, 64, 0.98)
+        planes = vector_dedup.bucket_planes(64, bits, tables)
+        met = (vector_dedup.bucket_keys(a, planes, tables) == vector_dedup.bucket_keys(b, planes, tables)).all(2).any(1)
+        assert (~met).mean() <= 5 * vector_dedup.MISSED
+
+
 def test_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 16)
     random_numbers = np.random.default_rng(4)
