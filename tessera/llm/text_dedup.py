@@ -239,6 +239,16 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near-duplicates of an earlier one, with all their columns."""
-    dropped = link_documents(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    """One document of each group of near-duplicates, with all its columns: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, which is written with them, so
+    repeated and NULL ids neither save a copy nor drop another text.
+    """
+    path = work_dir(docs.sparkSession, "rows")
+    row = "_row" + "_" * max(map(len, docs.columns))
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = link_documents(rows.select(F.col(row).alias("doc_id"), "text"), words, percent).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(F.col("first")[row].alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)

@@ -50,6 +50,13 @@ def test_one_of_each_group_stays(documents):
     assert text_dedup.link_documents(documents([])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    text, other = " ".join(map(str, range(200))), " ".join(map(str, range(500, 700)))
+    rows = [(2, text), (1, text), (2, other), (3, "same row twice"), (3, "same row twice"), (None, text), (None, "no id"), (None, "no id"), (None, None)]
+    kept = text_dedup.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (2, other), (3, "same row twice"), (None, "no id"), (None, None)], key=str)
+
+
 def test_sketches_estimate_similarity():
     values = np.random.default_rng(1).integers(0, 2**63, 1500).astype(np.uint64)
     a, b, single, none = text_dedup.sketch([values[:1000], values[500:], values[:1], values[:0]], 1000)
