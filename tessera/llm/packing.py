@@ -95,17 +95,20 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LEN
 
 
 def pack(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """One row per sequence: sequence_id, n_tokens, its doc_ids in order, and its ids.
+    """One row per sequence: sequence_id, n_tokens, its doc_ids in order, its pieces, and its ids.
 
-    A sequence holds at most ``length`` pieces, which bounds each group.
+    ``pieces`` tells where each document lies: doc_id, start (in the document),
+    offset (in the sequence) and length, in tokens.  The ids alone cannot tell,
+    as ``END_OF_DOCUMENT`` may also be an ordinary token.  A sequence holds at most ``length`` pieces, which bounds each group.
     """
     pieces = cut_into_pieces(docs, vocabulary, length)
     grouped = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids"))).alias("pieces")
     )
     return grouped.select(
         "sequence_id",
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
+        F.transform("pieces", lambda piece: F.struct(*(piece[name].alias(name) for name in ("doc_id", "start", "offset", "length")))).alias("pieces"),
         F.unhex(F.array_join(F.transform("pieces.ids", F.hex), "")).alias("ids"),
     )

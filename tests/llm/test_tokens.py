@@ -91,6 +91,19 @@ def test_packed_sequences_join_their_pieces(documents, vocabularies):
     assert {number for row in sequences for number in row.doc_ids} == {1, 2}
 
 
+def test_packed_sequences_tell_where_documents_lie(documents, vocabularies):
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    library, texts = Tokenizer.from_file(path), ['" "quoted" "', "one two three", None, 'x "']
+    own = {number: [] for number in range(1, 5)}
+    for row in packing.pack(documents(texts), path, 4).orderBy("sequence_id").collect():
+        assert [piece.doc_id for piece in row.pieces] == row.doc_ids
+        for piece in row.pieces:
+            assert piece.start == len(own[piece.doc_id])
+            own[piece.doc_id] += numbers(row.ids)[piece.offset : piece.offset + piece.length]
+    for number, text in enumerate(texts, 1):
+        assert own[number] == [*library.encode(text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+
+
 def test_no_documents(documents, vocabularies):
     assert packing.pack(documents([]), os.path.join(vocabularies, "byte_bpe_50k.json")).count() == 0
     assert word_bpe.encode(documents([]), os.path.join(vocabularies, "word_bpe_49k.json")).count() == 0
