@@ -27,7 +27,29 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A web address that carries a user name, such as ftp://name:word@host/path.
 USER_ADDRESS = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=:-]+@[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s\"'<>]*)?")
-ASSIGNED = re.compile(r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9_+/.=~-]{8,})")
+# An account number after its cue: digits in one run, or in groups where "number", "no." or a colon announces them.
+NUMBERED = re.compile(
+    r"(?:[\s_-]{0,3}(?:numbers?|num|nr|no)\b\.?\s{0,3}[=:#]?|\s{0,3}[=:#])\s{0,3}[\"']?([0-9](?:[ -]?[0-9]){7,})(?![A-Za-z0-9])|\s{1,3}([0-9]{8,})(?![A-Za-z0-9])",
+    re.IGNORECASE,
+)
+ASSIGNMENT = re.compile(r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?")
+ASSIGNED = re.compile(ASSIGNMENT.pattern + r"([A-Za-z0-9_+/.=~-]{8,})")
+
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB LC NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+        31: "MT SC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+IBANS = {
+    country: re.compile(rf"{country}[0-9]{{2}}(?:[ \u00a0-]?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])", re.IGNORECASE | re.ASCII)
+    for country, length in IBAN_LENGTHS.items()
+}
 
 SCHEMES = ("http://", "https://", "ftp://", "ssh://")
 # Words that announce a credential or an account number when a value is assigned to them.
@@ -40,6 +62,16 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def find_iban(text: str, start: int) -> int | None:
+    """End of the IBAN that starts here, written in one run or in groups; None without one of right length and check digits."""
+    pattern = IBANS.get(text[start : start + 2].upper())
+    found = pattern and pattern.match(text, start)
+    if not found or (start and text[start - 1].isalnum()):
+        return None
+    plain = re.sub("[ \u00a0-]", "", found[0])
+    return found.end() if int("".join(str(int(char, 36)) for char in plain[4:] + plain[:4])) % 97 == 1 else None
+
+
 def build_anchors() -> ahocorasick.Automaton:
     anchors = ahocorasick.Automaton()
     for digit in "0123456789":
@@ -72,6 +104,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> dict[str, list[tupl
     for last, (anchor, length) in anchors.iter(text):
         start = last + 1 - length
         if anchor == "digit":
+            if start - 2 >= after["account"] and text[start - 1].isalpha() and (end := find_iban(text, start - 2)):
+                take("account", start - 2, end, True)
             if start >= after["card"] and (found := CARD.match(text, start)):
                 digits = found[0].replace(" ", "").replace("-", "")
                 take("card", start, found.end(), 16 <= len(digits) <= 19 and luhn(digits))
@@ -93,8 +127,19 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> dict[str, list[tupl
         elif anchor == "scheme":
             if start >= after["address"] and (found := USER_ADDRESS.match(text, last + 1)):
                 take("address", start, found.end(), True)
-        elif start >= after["account"] and (found := ASSIGNED.match(text, last + 1)):
-            take("account", found.start(1), found.end(1), any(map(str.isdigit, found[1])))
+        elif start >= after["account"]:
+            found = ASSIGNED.match(text, last + 1)
+            value = ASSIGNMENT.match(text, last + 1)
+            if value and (end := find_iban(text, value.end())):
+                take("account", value.end(), end, True)
+            elif (
+                text[start : last + 1].lower() == "account"
+                and (number := NUMBERED.match(text, last + 1))
+                and not (found and found.end() > number.end())
+            ):
+                take("account", *number.span(number.lastindex), True)
+            elif found:
+                take("account", found.start(1), found.end(1), any(map(str.isdigit, found[1])))
     return spans
 
 

@@ -92,6 +92,28 @@ def test_redaction_keeps_the_columns(documents):
 
 def test_licence_texts_match_whatever_their_layout(documents, spark):
     mit = (licenses.Path(licenses.__file__).with_name("license_texts") / "MIT.txt").read_text()
+@pytest.mark.parametrize(
+    "text, account",
+    [
+        ("IBAN: DE89 3704 0044 0532 0130 00.", "DE89 3704 0044 0532 0130 00"),
+        ("IBAN DE89370400440532013000", "DE89370400440532013000"),
+        ("iban=DE893704 0044 0532 0130 00", "DE893704 0044 0532 0130 00"),
+        ("pay to GB82 WEST 1234 5698 7654 32 today", "GB82 WEST 1234 5698 7654 32"),
+        ("DE88 3704 0044 0532 0130 00", None),
+        ("XDE89370400440532013000", None),
+        ("Account number: 12345678", "12345678"),
+        ("account no. 1234 5678 90", "1234 5678 90"),
+        ("ACCOUNT 12345678, please", "12345678"),
+        ("account: ab12cd34ef", "ab12cd34ef"),
+        ("account: 12345678-XY9", "12345678-XY9"),
+        ("takes into account 10 000 000 people", None),
+    ],
+)
+def test_account_numbers_in_their_written_forms(text, account):
+    spans = pii.find_spans(text, pii.build_anchors())["account"]
+    assert [text[start:end] for start, end in spans] == ([account] if account else [])
+
+
     rewritten = mit.replace("<year> <copyright holders>", "2031 A. Writer").upper().replace(", ", " ,\n")
     docs = documents([mit, rewritten, mit + " More words.", "Intro\n  released under the MIT licence\nEnd", "", None])
     rows = licenses.scan_licenses(docs, licenses.known_licenses(spark)).orderBy("doc_id").collect()
