@@ -2,9 +2,10 @@
 
 Every text gets plain counts (words, symbols, repeated lines and passages) and
 two histograms: shares of character classes and of the most common words of
-its language.  The histograms are compared with reference histograms of that
-language by Jensen-Shannon distance.  Texts too short for a stable histogram
-are judged by the counts alone.
+its language, with one more cell for all other words.  The histograms are
+compared with reference histograms of that language by Jensen-Shannon
+distance.  A text without the common words of any known language is a list,
+or in a language that these rules cannot judge, and does not pass.
 """
 
 from __future__ import annotations
@@ -42,18 +43,25 @@ class RuleLimits:
     """Limits of the rules.
 
     min_words: fewer words fail.  max_repeat_percent: a larger share of words
-    inside repeated three-word passages fails.  min_chars, min_common_words:
-    the class and the word histogram are only judged from this much text on.
-    max_class_distance, max_word_distance: Jensen-Shannon distances (0 to 1)
-    above which a text does not read like its language.
+    inside repeated three-word passages fails.  min_chars: the class histogram
+    is only judged from this much text on.  max_class_distance: Jensen-Shannon
+    distance (0 to 1) above which a text does not read like its language.
+    word_spread, word_noise: good prose of n words stays within a word distance
+    of sqrt(word_spread² + word_noise² / n), as texts differ and short ones
+    hold few of the words.  min_common_percent: fewer common words, in percent
+    of what the language's texts usually hold, fail.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_chars: int = 200
-    min_common_words: int = 60
     max_class_distance: float = 0.15
-    max_word_distance: float = 0.75
+    word_spread: float = 0.2
+    word_noise: float = 2.6
+    min_common_percent: int = 25
+
+    def max_word_distance(self, n_words: int) -> float:
+        return math.sqrt(self.word_spread**2 + self.word_noise**2 / n_words)
 
 
 def _class_table() -> np.ndarray:
@@ -124,12 +132,13 @@ class TextProfiler:
         return counts / max(1, counts.sum())
 
     def common_words(self, text: str) -> tuple[str, int, np.ndarray]:
-        """Likeliest language, number of its common words found, and their shares among themselves."""
-        counts = Counter(text.lower().encode("utf-8", "surrogatepass").split())
+        """Likeliest language, number of its common words found, and the shares of each and of all other words."""
+        words = text.lower().encode("utf-8", "surrogatepass").split()
+        counts = Counter(words)
         hits = {name: [counts.get(word, 0) for word in words] for name, words in self.common.items()}
         name = max(LANGUAGES, key=lambda k: sum(hits[k]))
         found = sum(hits[name])
-        return name, found, np.array(hits[name]) / max(1, found)
+        return name, found, np.array([*hits[name], len(words) - found]) / max(1, len(words))
 
 
 def base_failed(counts: tuple, limits: RuleLimits) -> bool:
@@ -149,10 +158,10 @@ def fit_references(docs: DataFrame, limits: RuleLimits = RuleLimits(), text: str
         profiler = TextProfiler()
 
         def one(value: str) -> tuple:
-            if len(value) < limits.min_chars:
+            if len(value) < limits.min_chars or len(value.split()) < limits.min_words:
                 return None, None
             name, found, shares = profiler.common_words(value)
-            if found < limits.min_common_words:
+            if not found:
                 return None, None
             return name, [*map(float, profiler.classes(value)), *map(float, shares)]
 
@@ -184,17 +193,17 @@ def assess(references: dict[str, tuple], limits: RuleLimits = RuleLimits()):
             failed = base_failed(counts, limits)
             class_distance = word_distance = None
             name, found, shares = profiler.common_words(value)
+            known = [references[name]] if found and name in references else references.values()
             if len(value) >= limits.min_chars and references:
                 classes = profiler.classes(value)
-                known = [references[name]] if name in references else references.values()
                 class_distance = min(js_distance(classes, reference[0]) for reference in known)
-            if found >= limits.min_common_words and name in references:
-                word_distance = js_distance(shares, references[name][1])
-            kept = (
-                not failed
-                and (class_distance is None or class_distance <= limits.max_class_distance)
-                and (word_distance is None or word_distance <= limits.max_word_distance)
-            )
+            reads = True
+            if counts[0] >= limits.min_words and (not found or name in references) and references:
+                word_distance = min(js_distance(shares if found else np.eye(len(usual))[-1], usual) for _, usual in known)
+                common_share = min(1 - usual[-1] for _, usual in known)
+                enough = found > 0 and 100 * found >= limits.min_common_percent * common_share * counts[0]
+                reads = enough and word_distance <= limits.max_word_distance(counts[0])
+            kept = not failed and (class_distance is None or class_distance <= limits.max_class_distance) and reads
             return *counts, failed, kept, name if found else None, class_distance, word_distance
 
         return one

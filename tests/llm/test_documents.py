@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 
 from tessera.llm import licenses, pii, quality_classifier, quality_rules, sharding
 
-WORDS = quality_rules.COMMON_WORDS["en"].split()
 
-
-def prose(seed, words=300):
+def prose(seed, words=300, common=0.5, language="en"):
     """Made-up sentences of common and invented words."""
     pick = random.Random(seed)
-    text = [pick.choice(WORDS) if pick.random() < 0.5 else "".join(pick.choices("aeinorst", k=6)) for _ in range(words)]
+    text = [pick.choice(quality_rules.COMMON_WORDS[language].split()) if pick.random() < common else "".join(pick.choices("aeinorst", k=6)) for _ in range(words)]
     return re.sub(r"((?:\S+ ){11}\S+)", lambda m: m[0].capitalize() + ".", " ".join(text))
 
 
@@ -29,6 +27,15 @@ def test_prose_is_kept_and_junk_is_not(documents):
     assert kept.columns == documents([]).columns and kept.count() == 30
 
 
+def test_lists_without_function_words_are_not_prose(documents):
+    lists = [prose(seed, words, common=0) for seed, words in enumerate((55, 80, 300))]
+    only_the = re.sub(r"(\S+ \S+ \S+) ", r"\1 the ", prose(3, 400, common=0))
+    short = [" ".join(prose(seed).split()[:60]) for seed in range(50, 60)]
+    rows = quality_rules.assess_documents(documents([*map(prose, range(25)), *(prose(seed, language="es") for seed in range(5)), *short, *lists, only_the])).orderBy("doc_id").collect()
+    assert all(row.kept for row in rows[:40])
+    assert not any(row.kept or row.base_failed for row in rows[40:])
+
+
 def test_counts_of_a_text():
     text = "a b c d\n\na b c d\nx #% a b\t"
     assert quality_rules.count_text(text, text.encode().split()) == (12, 13, 2, 1, 8)
