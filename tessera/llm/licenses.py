@@ -28,24 +28,38 @@ NOTICES = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
-# Spellings that licence texts use for the same thing, in canonical form.
+# Spellings that licence texts use for the same thing, and the form that replaces them; a gap may be a line break.
 EQUIVALENT = [
-    ("license", "licence"),
-    ("acknowledgment", "acknowledgement"),
-    ("non infringement", "noninfringement"),
-    ("sub license", "sublicense"),
-    ("copyright owner", "copyright holder"),
-    ("version 2 0", "version 2"),
-    ("https", "http"),
+    ("licence", "license"),
+    ("acknowledgement", "acknowledgment"),
+    (r"\bnon([ \n]+)infringement", "$1noninfringement"),
+    (r"\bsub([ \n]+)license", "$1sublicense"),
+    (r"\bcopyright([ \n]+)holder", "copyright$1owner"),
+    (r"\bversion([ \n]+)([0-9]+)[ \n]+0\b", "version$1$2"),
+    (r"\bhttps\b", "http"),
 ]
 
+# A line that says who holds the copyright: after the word comes a sign, a year, a placeholder or a name.  Lines of a
+# licence that merely begin with the word, such as "copyright notice", are none, nor are list items marked (c).
+STATEMENT = (
+    r"(?m)^[\s/*#;-]*(?:"
+    r"(?i:copyright)[ \t:]*(?:(?i:by)[ \t]+)?(?:\([cC]\)|©|[<\[{]|[0-9]{4}|"
+    r"(?!(?i:and|or|in|of|on|to|is|as|the[ \t]+(?:above|work|software)|notices?|holders?|owners?|owned|ownership|licen[sc]\w*|laws?|acts?|treat\w+|"
+    r"interests?|permissions?|statements?|rights?|protect\w*|disclaimers?|infring\w*|claims?|doctrines?|status|for|from|with|by)\b)\p{Lu})"
+    r"|(?:\([cC]\)|©)[ \t]*(?:(?i:copyright)\b|[<\[{]|[^\n]*\b(?:19|20)[0-9]{2}\b)"
+    r"|©|(?i:all rights reserved)[. \t\r]*$"
+    r").*$"
+)
+
+# Ends the terms of the licences that go on with advice on how to use them, which many copies leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(text: Column) -> Column:
-    """Lower-case words separated by single spaces, line by line, without copyright lines; NULL counts as empty."""
-    plain = F.lower(F.coalesce(text, F.lit("")))
-    plain = F.regexp_replace(plain, r"(?m)^[\s/*#;-]*(copyright\b|\(c\)|©).*$", "")
+    """Lower-case words separated by single spaces, line by line, without copyright statements; NULL counts as empty."""
+    plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), STATEMENT, ""))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    return reduce(lambda done, pair: F.replace(done, F.lit(pair[1]), F.lit(pair[0])), EQUIVALENT, plain)
+    return reduce(lambda done, pair: F.regexp_replace(done, *pair), EQUIVALENT, plain)
 
 
 def digest(canonical_text: Column) -> Column:
@@ -58,6 +72,7 @@ def known_licenses(spark: SparkSession, more: list[tuple[str, str]] = ()) -> Dat
     """license_id and digest of the licence texts and notices shipped here and of ``more`` (license_id, text) pairs."""
     folder = Path(__file__).with_name("license_texts")
     texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.txt"))]
+    texts += [(name, text[: text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for name, text in texts if END_OF_TERMS in text]
     table = spark.createDataFrame([*texts, *NOTICES, *more], "license_id string, text string")
     return table.select("license_id", digest(canonical(F.col("text"))).alias("digest")).groupBy("digest").agg(F.min("license_id").alias("license_id"))
 
@@ -71,7 +86,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     notices = F.create_map(*(F.lit(value) for row in known.collect() for value in (row.digest, row.license_id)))
     plain = docs.select("doc_id", canonical(F.col("text")).alias("plain"))
-    lines = F.transform(F.split("plain", "\n"), lambda line: F.when(F.length(line) < 2000, digest(line)))
+    lines = F.transform(F.split("plain", "\n"), digest)
     found = F.transform(F.filter(lines, lambda line: line.isNotNull()), lambda line: F.try_element_at(notices, line))
     return (
         plain.withColumn("digest", digest(F.col("plain")))

@@ -90,15 +90,6 @@ def test_spans_equal_a_plain_pattern_search():
             assert found[kind] == [m.span() for m in re.finditer(pattern, text) if valid(kind, m[0])], (kind, text)
 
 
-def test_redaction_keeps_the_columns(documents):
-    docs = documents(['Ask a.b@c.de or +1 (499) 555-6503: password="abc12345"', None, ""])
-    rows = pii.redact_documents(docs).orderBy("doc_id").collect()
-    assert [row.text for row in rows] == ['Ask [EMAIL] or [PHONE]: password="[ACCOUNT]"', None, ""]
-    assert rows[0].n_chars == len(rows[0].text) and rows[0].kept == "x"
-
-
-def test_licence_texts_match_whatever_their_layout(documents, spark):
-    mit = (licenses.Path(licenses.__file__).with_name("license_texts") / "MIT.txt").read_text()
 @pytest.mark.parametrize(
     "text, account",
     [
@@ -121,6 +112,15 @@ def test_account_numbers_in_their_written_forms(text, account):
     assert [text[start:end] for start, end in spans] == ([account] if account else [])
 
 
+def test_redaction_keeps_the_columns(documents):
+    docs = documents(['Ask a.b@c.de or +1 (499) 555-6503: password="abc12345"', None, ""])
+    rows = pii.redact_documents(docs).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == ['Ask [EMAIL] or [PHONE]: password="[ACCOUNT]"', None, ""]
+    assert rows[0].n_chars == len(rows[0].text) and rows[0].kept == "x"
+
+
+def test_licence_texts_match_whatever_their_layout(documents, spark):
+    mit = (licenses.Path(licenses.__file__).with_name("license_texts") / "MIT.txt").read_text()
     rewritten = mit.replace("<year> <copyright holders>", "2031 A. Writer").upper().replace(", ", " ,\n")
     docs = documents([mit, rewritten, mit + " More words.", "Intro\n  released under the MIT licence\nEnd", "", None])
     rows = licenses.scan_licenses(docs, licenses.known_licenses(spark)).orderBy("doc_id").collect()
@@ -128,6 +128,27 @@ def test_account_numbers_in_their_written_forms(text, account):
     assert rows[3].notice_ids == ["MIT"] and rows[5].text_digest is None
 
 
+def test_licence_texts_match_in_their_usual_spellings(documents, spark):
+    texts = {path.stem: path.read_text() for path in licenses.Path(licenses.__file__).with_name("license_texts").glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"} <= set(texts)
+    isc = texts["ISC"].replace("<year> <copyright holders>", "2031, A. Writer")
+    wrapped = isc.replace("above copyright notice", "above\ncopyright notice")
+    cases = [
+        ("ISC", wrapped),
+        ("Apache-2.0", texts["Apache-2.0"].replace("http:", "https:")),
+        ("Apache-2.0", texts["Apache-2.0"].split("APPENDIX:")[0]),
+        ("GPL-3.0", texts["GPL-3.0"].replace("\n", " \r\n")),
+        ("MPL-2.0", " ".join(texts["MPL-2.0"].split())),
+        ("BSD-2-Clause", texts["BSD-2-Clause"].replace("<year>, <owner>. All rights reserved.", "The Writers\nAll rights reserved.")),
+        ("BSD-3-Clause", texts["BSD-3-Clause"].replace("COPYRIGHT HOLDER ", "COPYRIGHT\nOWNER ")),
+        (None, isc.replace("copyright notice and this", "copyright notice or this")),
+    ]
+    notices = ["This work is licensed under the GNU General Public License, version 2.0", "Licensed under the Apache License, Version 2"]
+    rows = licenses.scan_licenses(documents([*(text for _, text in cases), *notices]), licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [row.license_id for row in rows[: len(cases)]] == [name for name, _ in cases]
+    assert [row.notice_ids for row in rows[len(cases) :]] == [["GPL-2.0"], ["Apache-2.0"]]
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert sharding.pack_best_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
     assert sharding.pack_best_fit([12, 1], 10) == [0, 1]
