@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import licenses, packing, pii, quality_classifier, quality_rules, sharding, text_dedup, vector_dedup, word_bpe
+from tessera.llm import exact_dedup, lexical_search, licenses, packing, pii, quality_classifier, quality_rules, sharding, spelling, text_dedup, vector_dedup, word_bpe
+from tessera.session import work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +85,19 @@ def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return text_dedup.link_documents(read(spark, folder, "documents"), words=4, percent=80)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), best=10)
+
+
+def drop_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Of equal texts, which document stays."""
+    found = exact_dedup.deduplicate(spark, f"{folder}/documents.parquet", work_dir(spark, "exact-dedup"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word and the number of words near it."""
+    return spelling.group_variants(read(spark, folder, "documents"))
