@@ -42,7 +42,7 @@ EQUIVALENT = [
 # A line that says who holds the copyright: after the word comes a sign, a year, a placeholder or a name.  Lines of a
 # licence that merely begin with the word, such as "copyright notice", are none, nor are list items marked (c).
 STATEMENT = (
-    r"(?m)^[\s/*#;-]*(?:"
+    r"(?m)^[ \t/*#;-]*(?:"
     r"(?i:copyright)[ \t:]*(?:(?i:by)[ \t]+)?(?:\([cC]\)|©|[<\[{]|[0-9]{4}|"
     r"(?!(?i:and|or|in|of|on|to|is|as|the[ \t]+(?:above|work|software)|notices?|holders?|owners?|owned|ownership|licen[sc]\w*|laws?|acts?|treat\w+|"
     r"interests?|permissions?|statements?|rights?|protect\w*|disclaimers?|infring\w*|claims?|doctrines?|status|for|from|with|by)\b)\p{Lu})"
@@ -86,7 +86,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     notices = F.create_map(*(F.lit(value) for row in known.collect() for value in (row.digest, row.license_id)))
     plain = docs.select("doc_id", canonical(F.col("text")).alias("plain"))
-    lines = F.transform(F.split("plain", "\n"), digest)
+    lines = F.transform(F.split("plain", r"\n[ \n]*"), digest)
     found = F.transform(F.filter(lines, lambda line: line.isNotNull()), lambda line: F.try_element_at(notices, line))
     return (
         plain.withColumn("digest", digest(F.col("plain")))

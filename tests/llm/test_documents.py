@@ -2,17 +2,26 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from paragraphs import PARAGRAPHS
 from tessera.llm import licenses, pii, quality_classifier, quality_rules, sharding
 
 
+# Function words from which made-up sentences are built.
+FUNCTION_WORDS = {
+    "en": "the of and a to in is that it was for on are as with at be this have from or by not but what".split(),
+    "es": "de la que el en y a los se del las un por con no una su para es al lo como más o".split(),
+}
+
+
 def prose(seed, words=300, common=0.5, language="en"):
     """Made-up sentences of common and invented words."""
     pick = random.Random(seed)
-    text = [pick.choice(quality_rules.COMMON_WORDS[language].split()) if pick.random() < common else "".join(pick.choices("aeinorst", k=6)) for _ in range(words)]
+    text = [pick.choice(FUNCTION_WORDS[language]) if pick.random() < common else "".join(pick.choices("aeinorst", k=6)) for _ in range(words)]
     return re.sub(r"((?:\S+ ){11}\S+)", lambda m: m[0].capitalize() + ".", " ".join(text))
 
 
@@ -30,12 +39,37 @@ def test_prose_is_kept_and_junk_is_not(documents):
 def test_lists_without_function_words_are_not_prose(documents):
     lists = [prose(seed, words, common=0) for seed, words in enumerate((55, 80, 300))]
     only_the = re.sub(r"(\S+ \S+ \S+) ", r"\1 the ", prose(3, 400, common=0))
+    # Made-up keywords of a shop.
+    shop = ", ".join(f"{colour} {size} {thing}" for colour in ("red", "blue", "green") for size in ("small", "large") for thing in ("lamp", "chair", "table shelf", "wardrobe"))
     short = [" ".join(prose(seed).split()[:60]) for seed in range(50, 60)]
-    rows = quality_rules.assess_documents(documents([*map(prose, range(25)), *(prose(seed, language="es") for seed in range(5)), *short, *lists, only_the])).orderBy("doc_id").collect()
+    rows = quality_rules.assess_documents(documents([*map(prose, range(30)), *short, *lists, only_the, shop])).orderBy("doc_id").collect()
     assert all(row.kept for row in rows[:40])
     assert not any(row.kept or row.base_failed for row in rows[40:])
 
 
+@pytest.mark.parametrize("label", ["own", "en", None])
+def test_prose_of_languages_without_a_reference_is_kept(documents, label):
+    texts = list(PARAGRAPHS.values())
+    own = F.get(F.array(*map(F.lit, PARAGRAPHS)), (F.col("doc_id") - 1).cast("int"))
+    lang = F.when(F.col("doc_id") <= len(texts), own if label == "own" else F.lit(label)).otherwise("en")
+    rows = quality_rules.assess_documents(documents([*texts, *map(prose, range(30))]).withColumn("lang", lang)).orderBy("doc_id").collect()
+    assert [name for name, row in zip(PARAGRAPHS, rows) if not row.kept] == []
+
+
+def test_every_language_of_the_corpus_has_its_reference(documents):
+    docs = documents([*map(prose, range(25)), *(prose(seed, language="es") for seed in range(25)), "short"])
+    references = quality_rules.fit_references(docs.withColumn("lang", F.when(F.col("doc_id") <= 25, "EN").when(F.col("doc_id") <= 50, "es").otherwise("xx")))
+    assert set(references) == {"en", "es"}
+    for lang, reference in references.items():
+        assert set(reference.common) <= {word.encode() for word in FUNCTION_WORDS[lang]}
+        assert reference.words.sum() == pytest.approx(1) and 0.3 < reference.words[-1] < 0.7
+
+
+def test_assessment_of_very_long_texts_and_without_a_language(documents):
+    docs = documents([prose(1, 200_000), "x" * 1_000_000, None]).drop("lang")
+    assert [row.kept for row in quality_rules.assess_documents(docs).orderBy("doc_id").collect()] == [True, False, False]
+
+
 def test_counts_of_a_text():
     text = "a b c d\n\na b c d\nx #% a b\t"
     assert quality_rules.count_text(text, text.encode().split()) == (12, 13, 2, 1, 8)
@@ -149,6 +183,14 @@ def test_licence_texts_match_in_their_usual_spellings(documents, spark):
     assert [row.notice_ids for row in rows[len(cases) :]] == [["GPL-2.0"], ["Apache-2.0"]]
 
 
+def test_licence_scan_of_a_million_blank_lines(documents, spark):
+    known = licenses.known_licenses(spark)
+    licenses.scan_licenses(documents(["warm up"]), known).collect()
+    began = time.monotonic()
+    row = licenses.scan_licenses(documents(["Released under the MIT License." + "\n" * 1_000_000 + "End"]), known).first()
+    assert row.notice_ids == ["MIT"] and time.monotonic() - began < 5
+
+
 def test_best_fit_takes_the_tightest_bin():
     assert sharding.pack_best_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
     assert sharding.pack_best_fit([12, 1], 10) == [0, 1]
