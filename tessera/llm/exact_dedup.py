@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 
 from tessera.session import cut_lineage
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Entries live in RocksDB.  Between runs they lie in the shared folder only, not on the disks of executors.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -51,13 +54,15 @@ def remember_texts(
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{store}/entries/batch={batch}")
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ON_DISK)
+    before = {key: spark.conf.get(key) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         stream = entries.writeStream.outputMode("update").option("checkpointLocation", f"{store}/progress").trigger(availableNow=True)
         stream.foreachBatch(write).start().awaitTermination()
     finally:
-        spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     # An entry that changed in several batches counts as it was last.
     written = spark.read.parquet(f"{store}/entries").groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max_by("keep", "group_size").alias("keep"))
     return written.select("digest", "group_size", *_kept_copy())
@@ -75,17 +80,18 @@ def deduplicate(spark: SparkSession, source: str, store: str, digest: Callable[[
     table = spark.read.parquet(source)
     entries = remember_texts(spark, source, table.schema, store, digest, files_per_batch)
     whole = F.coalesce("text", F.lit(""))
-    docs = table.select("doc_id", whole.alias("text"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    docs = docs.withColumn("digest", digest(F.col("text")))
+    docs = table.select(
+        "doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
+        whole.alias("text"), digest(whole).alias("digest"), F.sha2(whole, 256).alias("text_sha256"),
+    )
     # One copy of each text leaves a task, however many it holds.
     texts = docs.select("digest", "text").distinct().groupBy("digest").agg(F.count("*").alias("texts"))
     shared = cut_lineage(texts.where("texts > 1").select("digest"))
-    found = docs.join(entries, "digest", "left")
+    found = docs.drop("text").join(entries, "digest", "left")
     if not shared.isEmpty():
-        place = F.struct("doc_id", "file", "row")
         apart = docs.join(shared, "digest", "left_semi")
-        groups = apart.groupBy("text").agg(F.count("*").alias("group_size"), F.max(place).alias("keep"))
+        groups = apart.groupBy("text").agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "file", "row")).alias("keep"))
         groups = groups.select("text", "group_size", *_kept_copy())
-        found = found.join(shared, "digest", "left_anti").unionByName(apart.join(groups, "text"))
+        found = found.join(shared, "digest", "left_anti").unionByName(apart.join(groups, "text").drop("text"))
     kept = (F.col("file") == F.col("keep_file")) & (F.col("row") == F.col("keep_row"))
-    return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), F.sha2("text", 256).alias("text_sha256"), "keep_file", "keep_row")
+    return found.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256", "keep_file", "keep_row")
