@@ -9,7 +9,7 @@ from tessera.functions.measures import round_measures
 from tessera.model import Geography
 from tessera.operators import overlay as O
 from tessera.operators.geometry import edge_table, geometry_area
-from tessera.session import cut_lineage, remember
+from tessera.session import content_key, cut_lineage, stored_table
 
 
 class RefusedOverlay(ValueError):
@@ -43,7 +43,7 @@ def self_crossing_rings(zones: DataFrame, cell: float = O.DEFAULT_CONTACT_CELL)
 
 def crossing_zones(zones: DataFrame) -> DataFrame:
     """``id`` of every zone with a ring that crosses itself."""
-    return remember(zones, "self-crossing", lambda: cut_lineage(self_crossing_rings(zones).select("id").distinct()))
+    return stored_table(zones, "self-crossing", lambda: self_crossing_rings(zones).select("id").distinct())
 
 
 def check_overlay(left: Geography, right: Geography, allow_crossing: bool = False) -> None:
@@ -69,23 +69,23 @@ def without_crossings(zones: DataFrame) -> DataFrame:
     crossing = crossing_zones(zones)
     if crossing.isEmpty():
         return zones
-    return remember(zones, "even-odd", lambda: cut_lineage(zones.join(crossing, "id", "left_anti").select("id", "geometry").unionByName(
-        O.even_odd_interiors(zones.join(crossing, "id", "left_semi")))))
+    return stored_table(zones, "even-odd", lambda: zones.join(crossing, "id", "left_anti").select("id", "geometry").unionByName(
+        O.even_odd_interiors(zones.join(crossing, "id", "left_semi"))))
 
 
 def pair_overlaps(left: DataFrame, right: DataFrame) -> DataFrame:
     """``a, b, overlap_area`` of every meeting pair.
 
-    The intersection is symmetric, so both directions share one table, kept with one of the two objects.
+    The intersection is symmetric, so both directions share one table.
     """
-    if id(left) > id(right):
+    if content_key(left) > content_key(right):
         return pair_overlaps(right, left).select(F.col("b").alias("a"), F.col("a").alias("b"), "overlap_area")
-    return remember(left, "overlaps", lambda: cut_lineage(O.intersection_area(left, right, O.intersecting_pairs(left, right))), right)
+    return stored_table(left, "overlaps", lambda: O.intersection_area(left, right, cut_lineage(O.intersecting_pairs(left, right))), right)
 
 
 def hull_mask(zones: DataFrame) -> DataFrame:
-    """Coverage mask of a layer's convex hulls, kept with the layer."""
-    return remember(zones, "hull-mask", lambda: cut_lineage(O.coverage_mask(O.convex_hulls(zones))))
+    """Coverage mask of a layer's convex hulls."""
+    return stored_table(zones, "hull-mask", lambda: O.coverage_mask(O.convex_hulls(zones)))
 
 
 def zone_areas(zones: DataFrame) -> DataFrame:

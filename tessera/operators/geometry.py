@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage, remember
+from tessera.session import stored_table
 
 
 def _get(arr: Column, i) -> Column:
@@ -141,10 +141,10 @@ def edge_table(zones: DataFrame, id_col: str = "id", oriented: bool = False) ->
     hole clockwise, which makes the winding number the even-odd indicator; the
     area and overlay integrals need that, containment tests do not.
     """
-    return remember(zones, f"edges-{id_col}-{oriented}", lambda: cut_lineage(_build_edges(zones, id_col, oriented)))
+    return stored_table(zones, f"edges-{id_col}-{oriented}", lambda: build_edges(zones, id_col, oriented))
 
 
-def _build_edges(zones: DataFrame, id_col: str, oriented: bool) -> DataFrame:
+def build_edges(zones: DataFrame, id_col: str = "id", oriented: bool = False) -> DataFrame:
     parts = zones.select(F.col(id_col).alias("id"), F.posexplode("geometry").alias("part", "poly"))
     rings = parts.select("id", "part", F.posexplode("poly").alias("ring", "r"))
     rings = rings.select("id", "part", "ring", open_ring(dedupe_ring(F.col("r"))).alias("v"))

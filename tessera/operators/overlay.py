@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.geometry import edge_table, geometry_area
+from tessera.operators.geometry import build_edges, edge_table, geometry_area
 from tessera.operators.spatial_join import DEFAULT_CELL, attach_index, containing_zones, zone_index
+from tessera.session import cut_lineage
 
 # Width of the x buckets of the area integral and of the contact grid, in grid metres.
 DEFAULT_BUCKET = 5000.0
@@ -240,7 +241,7 @@ def convex_hulls(zones: DataFrame) -> DataFrame:
 def hull_edges(hulls: DataFrame) -> DataFrame:
     """Anticlockwise hull edges ``id, x1, y1, x2, y2``."""
     geo = hulls.select("id", F.array(F.array(F.col("hull"))).alias("geometry"))
-    return edge_table(geo, oriented=True).select("id", "x1", "y1", "x2", "y2")
+    return cut_lineage(build_edges(geo, oriented=True).select("id", "x1", "y1", "x2", "y2"))
 
 
 def coverage_mask(hulls: DataFrame, tile: float = DEFAULT_TILE, cell: float = DEFAULT_CONTACT_CELL) -> DataFrame:

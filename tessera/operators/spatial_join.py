@@ -4,121 +4,153 @@ Containment is the even-odd rule: a horizontal ray from the point to the
 right crosses the zone's boundary an odd number of times.  A point lying on
 an edge or a vertex is inside no zone.
 
-The zones are indexed once into square grid cells.  Of each zone a cell holds
-only the edges that come near it.  All edges further right are summed up in
-``flips``: the heights at which the number of their crossings changes between
-even and odd.  A corner shared by two of them cancels out, so a cell wholly
-inside a zone has no edge and one flip, and a cell outside has no entry.
-Cells with many edges are split until each part holds few.
-
-The index depends only on the zones, never on the points, so it is broadcast
-after a size check and the point table is joined without a shuffle.  Above
-the size limit the same equi-join runs as a shuffle join on the cell key.
+Every zone is indexed once, in one pass over its edges, as a quadtree: square
+cells that are split as long as they hold many of the zone's edges.  A cell
+holds only the edges that come near it.  All edges further right are summed up
+in ``flips``: the heights at which the number of their crossings changes
+between even and odd.  A corner shared by two of them cancels out, so a cell
+wholly inside a zone has no edge and one flip, and a cell outside has no entry.
+
+A point looks up its cell once per cell size in use, mostly one to three.  The
+index depends only on the zones, never on the points, so it is broadcast after
+a size check and the point table is joined without a shuffle.  Above the size
+limit the same equi-joins run as shuffle joins on the cell.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.geometry import dedupe_ring, open_ring, ring_edges
-from tessera.session import broadcast_limit, cut_lineage, remember
+from tessera.session import broadcast_limit, remember, stored_table
 
-# Side of a grid cell in grid metres, and the edges above which a cell is split.
+# Cells have this side in grid metres times a power of four.  A cell with more edges of one zone is split, down to the smallest size.
 DEFAULT_CELL = 4000.0
-CROWDED = 64
+CROWDED = 16
+FINEST, COARSEST = -4, 8
 
 # Bytes per indexed edge and per zone entry once built into a broadcast hash
 # relation (rows, arrays and the hash map around them), used to bound its size.
 _EDGE_BYTES = 160
-_ENTRY_BYTES = 256
+_ENTRY_BYTES = 512
 
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """``cells``: parts, cx, cy, zones array<struct<id, edges, flips>>; ``splits``: cx, cy, parts of split cells, if any."""
+    """``cells``: level, cx, cy, zones array<struct<id, edges, flips>>; ``levels`` in use with the bytes that each takes in memory."""
 
     cells: DataFrame
-    splits: DataFrame | None
     cell: float
-    size_bytes: int
+    levels: dict[int, int]
 
 
 def zone_index(zones: DataFrame, cell: float = DEFAULT_CELL, crowded: int = CROWDED) -> ZoneIndex:
-    """The grid index of a layer, kept with its DataFrame object."""
-    return remember(zones, f"zone-index-{cell}-{crowded}", lambda: _build_index(zones, cell, crowded))
-
-
-def _changes(heights: Column) -> Column:
-    """The values that occur an odd number of times, in order."""
-
-    def add(kept: Column, height: Column) -> Column:
-        paired = F.get(kept, F.size(kept) - 1) == height
-        return F.when(paired, F.slice(kept, 1, F.size(kept) - 1)).otherwise(F.concat(kept, F.array(height)))
-
-    return F.aggregate(F.sort_array(heights), F.array().cast("array<double>"), add)
-
-
-def _narrowed(df: DataFrame, side: Column) -> DataFrame:
-    """Reduce ``edges`` and ``flips`` to what cell ``(cx, cy)`` with this side needs; cells outside the zone vanish."""
-    left, right = F.col("cx") * side, (F.col("cx") + 1) * side
-    bottom, top = F.col("cy") * side, (F.col("cy") + 1) * side
-    boxed = df.withColumns({"_l": left, "_r": right, "_b": bottom, "_t": top})
-
-    def held(y: Column) -> Column:
-        return F.greatest("_b", F.least("_t", y))
-
-    def in_rows(e: Column) -> Column:
-        return (F.least(e["y1"], e["y2"]) <= F.col("_t")) & (F.greatest(e["y1"], e["y2"]) >= F.col("_b"))
-
-    near = F.filter("edges", lambda e: in_rows(e) & (F.least(e["x1"], e["x2"]) <= F.col("_r")) & (F.greatest(e["x1"], e["x2"]) >= F.col("_l")))
-    beyond = F.filter("edges", lambda e: in_rows(e) & (F.least(e["x1"], e["x2"]) > F.col("_r")))
-    ends = F.flatten(F.transform(beyond, lambda e: F.array(held(e["y1"]), held(e["y2"]))))
-    flips = F.filter(_changes(F.concat(F.transform("flips", held), ends)), lambda y: y < F.col("_t"))
-    # A generator drops the empty entries, so that no filter repeats these expressions.
-    entry = F.array(F.struct(near.alias("edges"), flips.alias("flips")))
-    met = F.explode(F.filter(entry, lambda e: (F.size(e["edges"]) > 0) | (F.size(e["flips"]) > 0)))
-    kept = [c for c in df.columns if c not in ("edges", "flips")]
-    return boxed.select(*kept, met.alias("_e")).select(*kept, "_e.*")
-
-
-def _build_index(zones: DataFrame, cell: float, crowded: int) -> ZoneIndex:
-    edges = F.flatten(
-        F.transform("geometry", lambda poly: F.flatten(F.transform(poly, lambda r: ring_edges(open_ring(dedupe_ring(r))))))
-    )
+    """The quadtree index of a layer, shared by all jobs that read the same zones."""
+    return remember(zones, f"zone-index-{cell}-{crowded}", lambda: _open_index(zones, cell, crowded))
+
+
+def _open_index(zones: DataFrame, cell: float, crowded: int) -> ZoneIndex:
+    cells = stored_table(zones, f"zone-index-{cell}-{crowded}", lambda: _build_cells(zones, cell, crowded))
+    entry = F.aggregate("zones", F.lit(0).cast("long"), lambda total, z: total + F.size(z["edges"]) * _EDGE_BYTES + _ENTRY_BYTES)
+    sizes = cells.groupBy("level").agg(F.sum(entry).alias("size")).collect()
+    return ZoneIndex(cells, cell, {row["level"]: row["size"] for row in sorted(sizes)})
+
+
+_EDGE = pa.struct([(c, pa.float64()) for c in ("x1", "y1", "x2", "y2")])
+
+
+def _tree_builder(cell: float, crowded: int):
+    """``mapInArrow`` function from zones to the cells of their trees."""
+    edge_type, finest, coarsest = _EDGE, FINEST, COARSEST
+
+    def edges_of(geometry: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows ``x1, y1, x2, y2`` of all ring edges, and the zone of each."""
+        polygons = geometry.flatten()
+        rings = polygons.flatten()
+        ring = pc.list_parent_indices(rings).to_numpy()
+        x, y = (c.to_numpy(zero_copy_only=False) for c in rings.flatten().flatten())
+        starts = np.flatnonzero(np.diff(ring, prepend=-1))
+        following = np.arange(1, len(x) + 1)
+        # The last vertex of a ring is joined to its first.
+        following[np.append(starts[1:], len(x))[: len(starts)] - 1] = starts
+        edges = np.column_stack([x, y, x[following], y[following]]) if len(x) else np.empty((0, 4))
+        owner = pc.list_parent_indices(geometry).to_numpy()[pc.list_parent_indices(polygons).to_numpy()[ring]]
+        moving = np.isfinite(edges).all(axis=1) & ((edges[:, 0] != edges[:, 2]) | (edges[:, 1] != edges[:, 3]))
+        return edges[moving], owner[moving]
+
+    def leaves(edges: np.ndarray, flips: np.ndarray, level: int, cx: int, cy: int) -> Iterator[tuple]:
+        """``level, cx, cy, edges, flips`` of the cell, or of its parts if it is crowded; nothing outside the zone.
+
+        Rows of ``edges`` also hold the bounding box: smallest and largest x, then y.
+        """
+        side = cell * 4.0**level
+        left, right, bottom, top = cx * side, (cx + 1) * side, cy * side, (cy + 1) * side
+        x_low, x_high, y_low, y_high = edges.T[4:]
+        in_rows = (y_low <= top) & (y_high >= bottom)
+        near = edges[in_rows & (x_low <= right) & (x_high >= left)]
+        beyond = edges[in_rows & (x_low > right)]
+        if len(near):
+            heights, times = np.unique(np.clip(np.concatenate([flips, beyond[:, 1], beyond[:, 3]]), bottom, top), return_counts=True)
+            flips = heights[(times % 2 == 1) & (heights < top)]
+        else:
+            # The whole cell lies on one side of the boundary.
+            middle = (bottom + top) / 2
+            crossed = np.count_nonzero(flips <= middle) + np.count_nonzero((beyond[:, 1] > middle) != (beyond[:, 3] > middle))
+            flips = np.array([bottom] * (crossed % 2))
+        if len(near) > crowded and level > finest:
+            for k in range(16):
+                yield from leaves(near, flips, level - 1, 4 * cx + k // 4, 4 * cy + k % 4)
+        elif len(near) or len(flips):
+            yield level, cx, cy, near, flips
+
+    def trees(edges: np.ndarray) -> Iterator[tuple]:
+        x, y = edges[:, (0, 2)], edges[:, (1, 3)]
+        edges = np.column_stack([edges, x.min(axis=1), x.max(axis=1), y.min(axis=1), y.max(axis=1)])
+        low, high = np.array([x.min(), y.min()]), np.array([x.max(), y.max()])
+        # Zones of up to 64 cells across start with cells of the usual size; smaller and larger ones start with cells of their own scale.
+        scale = np.log2((high - low).max() / cell) / 2
+        level = int(np.clip(np.floor(scale) if scale < 0 else max(0, np.ceil(scale - 3)), finest, coarsest))
+        first, last = (np.floor(corner / (cell * 4.0**level)).astype(int) for corner in (low, high))
+        for cx in range(first[0], last[0] + 1):
+            for cy in range(first[1], last[1] + 1):
+                yield from leaves(edges, np.empty(0), level, cx, cy)
+
+    def lists(parts: list[np.ndarray], values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)], dtype=np.int32), values)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges, owner = edges_of(batch.column("geometry"))
+            ends = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+            found = [(zone, *leaf) for zone in range(batch.num_rows) if ends[zone] < ends[zone + 1] for leaf in trees(edges[ends[zone] : ends[zone + 1]])]
+            if found:
+                zone, level, cx, cy, near, flips = zip(*found)
+                flat = np.concatenate(near)[:, :4]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(level, pa.int32()), pa.array(cx, pa.int64()), pa.array(cy, pa.int64()), batch.column("id").take(pa.array(zone)),
+                        lists(near, pa.StructArray.from_arrays([pa.array(c) for c in flat.T], fields=list(edge_type))),
+                        lists(flips, pa.array(np.concatenate(flips))),
+                    ],
+                    names=["level", "cx", "cy", "id", "edges", "flips"],
+                )
+
+    return run
+
+
+def _build_cells(zones: DataFrame, cell: float, crowded: int) -> DataFrame:
     # Layers come in few files; their zones are spread over all cores.
-    z = zones.repartition(zones.sparkSession.sparkContext.defaultParallelism).select("id", edges.alias("edges")).filter(F.size("edges") > 0)
-
-    def span(low: str, high: str) -> Column:
-        first = F.array_min(F.transform("edges", lambda e: F.least(e[low], e[high])))
-        last = F.array_max(F.transform("edges", lambda e: F.greatest(e[low], e[high])))
-        return F.sequence(F.floor(first / cell), F.floor(last / cell))
-
-    # First the rows of cells that a zone meets, each with its own edges only, then the cells of each row.
-    rows = z.select("id", "edges", span("x1", "x2").alias("_xs"), F.explode(span("y1", "y2")).alias("cy"))
-    bottom, top = F.col("cy") * cell, (F.col("cy") + 1) * cell
-    in_row = F.filter("edges", lambda e: (F.least(e["y1"], e["y2"]) <= top) & (F.greatest(e["y1"], e["y2"]) >= bottom))
-    rows = rows.select("id", "cy", "_xs", in_row.alias("edges"), F.array().cast("array<double>").alias("flips"))
-    entries = cut_lineage(_narrowed(rows.select("id", "cy", "edges", "flips", F.explode("_xs").alias("cx")), F.lit(cell)))
-
-    held = entries.groupBy("cx", "cy").agg(F.sum(F.size("edges")).alias("_n")).filter(F.col("_n") > crowded)
-    splits = cut_lineage(held.select("cx", "cy", F.ceil(F.sqrt(F.col("_n") / crowded)).alias("parts")))
-    if splits.isEmpty():
-        splits = None
-        entries = entries.withColumn("parts", F.lit(1).cast("long"))
-    else:
-        whole = entries.join(splits, ["cx", "cy"], "left_anti").withColumn("parts", F.lit(1).cast("long"))
-
-        def inner(c: str) -> Column:
-            return F.sequence(F.col(c) * F.col("parts"), (F.col(c) + 1) * F.col("parts") - 1)
-
-        parts = entries.join(splits, ["cx", "cy"]).withColumn("cy", F.explode(inner("cy"))).withColumn("cx", F.explode(inner("cx")))
-        entries = whole.unionByName(_narrowed(parts, F.lit(cell) / F.col("parts")))
-    cells = cut_lineage(entries.groupBy("parts", "cx", "cy").agg(F.collect_list(F.struct("id", "edges", "flips")).alias("zones")))
-    size = cells.select(F.explode("zones").alias("z")).agg(F.sum(F.size("z.edges") * _EDGE_BYTES + 2 * _ENTRY_BYTES)).first()[0]
-    return ZoneIndex(cells, splits, cell, size or 0)
+    spread = zones.select("id", "geometry").where("geometry IS NOT NULL").repartition(zones.sparkSession.sparkContext.defaultParallelism)
+    entry = "edges array<struct<x1:double,y1:double,x2:double,y2:double>>, flips array<double>"
+    found = spread.mapInArrow(_tree_builder(cell, crowded), f"level int, cx long, cy long, id string, {entry}")
+    return found.groupBy("level", "cx", "cy").agg(F.collect_list(F.struct("id", "edges", "flips")).alias("zones"))
 
 
 # Added to the crossing count when the point lies on an edge; larger than any count.
@@ -157,23 +189,21 @@ def boundary_hit(zones_col: Column, px: Column, py: Column) -> Column:
 
 
 def attach_index(points: DataFrame, index: ZoneIndex, x: str, y: str) -> DataFrame:
-    """Left-join each point row to its cell's index entry (column ``zones``)."""
-    small = index.size_bytes <= broadcast_limit(points.sparkSession)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    def cell_of(c: str) -> Column:
-        return F.floor(F.col(c) / (F.lit(index.cell) / F.col("_parts")))
-
-    keyed = points.withColumn("_parts", F.lit(1).cast("long"))
-    if index.splits is not None:
-        coarse = points.withColumns({"_cx": F.floor(F.col(x) / index.cell), "_cy": F.floor(F.col(y) / index.cell)})
-        splits = index.splits.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("parts").alias("_split"))
-        keyed = coarse.join(side(splits), ["_cx", "_cy"], "left").withColumn("_parts", F.coalesce("_split", F.lit(1).cast("long"))).drop("_split")
-    keyed = keyed.withColumns({"_cx": cell_of(x), "_cy": cell_of(y)})
-    cells = index.cells.select(F.col("parts").alias("_parts"), F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "zones")
-    return keyed.join(side(cells), ["_parts", "_cx", "_cy"], "left").drop("_parts", "_cx", "_cy")
+    """Left-join each point row to the index entries of its cells (column ``zones``, NULL if there are none)."""
+    limit = broadcast_limit(points.sparkSession)
+    found = []
+    for number, (level, size) in enumerate(index.levels.items()):
+        side = index.cell * 4.0**level
+        name = f"_zones_{number}"
+        cells = index.cells.where(F.col("level") == level).select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("zones").alias(name))
+        keyed = points.withColumns({"_cx": F.floor(F.col(x) / side), "_cy": F.floor(F.col(y) / side)})
+        points = keyed.join(F.broadcast(cells) if size <= limit else cells, ["_cx", "_cy"], "left").drop("_cx", "_cy")
+        found.append(name)
+    if len(found) == 1:
+        return points.withColumnRenamed(found[0], "zones")
+    none = F.array().cast("array<struct<id:string,edges:array<struct<x1:double,y1:double,x2:double,y2:double>>,flips:array<double>>>")
+    joined = reduce(lambda a, b: F.concat(a, b), [F.coalesce(name, none) for name in found], none)
+    return points.withColumn("zones", joined).drop(*found)
 
 
 def zone_hits(

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# Part of the path of tables derived from layers; raised when the way they are derived changes.
+DERIVED_VERSION = 2
+
 # Size in bytes above which a side table is joined by shuffle instead of broadcast.
 BROADCAST_LIMIT_KEY = "tessera.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
@@ -82,6 +88,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return limit
 
 
+# Keyed state lives in RocksDB.  Between batches it lies in the shared checkpoint folder only, not on the disks of executors.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here keep their keyed state on disk, so it may grow beyond the memory of executors."""
+    before = {key: spark.conf.get(key) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def path_state(spark: SparkSession, path: str) -> tuple | None:
     """Size and newest change time of a file or folder on any file system Spark reads; None if it is absent."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -95,12 +121,44 @@ def path_state(spark: SparkSession, path: str) -> tuple | None:
 def remember(df: DataFrame, name: str, build: Callable[[], T], *others: DataFrame) -> T:
     """What ``build()`` derives from ``df`` (and ``others``), built once and kept with the DataFrame object.
 
-    A job that passes one layer to several steps shares its index and edges
-    that way.  They live as long as the object itself, so a job that reads its
-    inputs anew derives everything anew.
+    It lives as long as the object itself, so a job that reads its inputs anew
+    derives everything anew.
     """
     kept = vars(df).setdefault("_derived", {})
     key = (name, *map(id, others))
     if key not in kept:
         kept[key] = (build(), others)
     return kept[key][0]
+
+
+def content_key(df: DataFrame) -> str:
+    """A name for the rows of ``df`` whatever their order: equal only for equal content and schema."""
+
+    def key() -> str:
+        sums = [F.sum(F.xxhash64(F.lit(salt), *df.columns).cast("decimal(38,0)")) for salt in (1, 2)]
+        return hashlib.sha256(repr((df.dtypes, *df.agg(F.count("*"), *sums).first())).encode()).hexdigest()[:32]
+
+    return remember(df, "content-key", key)
+
+
+def stored_table(df: DataFrame, name: str, build: Callable[[], DataFrame], *others: DataFrame) -> DataFrame:
+    """The table that ``build()`` derives from ``df`` (and ``others``), shared by all jobs with the same input rows.
+
+    Tables lie in the shared checkpoint folder under the content of their
+    inputs, so a changed layer never meets what was derived from the old one.
+    Each writer has a folder of its own, and only finished ones are read: a
+    job that was cut off, or that runs beside another, does no harm.
+    """
+
+    def open_or_build() -> DataFrame:
+        spark = df.sparkSession
+        folder = f"{checkpoint_root(spark)}/tessera/derived-{DERIVED_VERSION}/{'-'.join(map(content_key, (df, *others)))}/{name}"
+        finished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+        system = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        written = sorted(status.getPath().getParent().toString() for status in system.globStatus(finished) or [])
+        if not written:
+            written = [f"{folder}/{uuid.uuid4().hex}"]
+            build().write.parquet(written[0])
+        return spark.read.parquet(written[0])
+
+    return remember(df, f"stored-{name}", open_or_build, *others)

@@ -109,7 +109,7 @@ def test_crowded_cells_are_split_without_changing_containment(spark):
     turns = [2 * math.pi * k / 300 for k in range(300)]
     star = [(50 + (45 if k % 2 else 20) * math.cos(t), 50 + (45 if k % 2 else 20) * math.sin(t)) for k, t in enumerate(turns)]
     layer = zones(spark, STAR=[[ring(*star)]], DONUT=DONUT)
-    assert zone_index(layer, 40.0).splits.count() > 0
+    assert len(zone_index(layer, 40.0).levels) > 1
     places = [(x * 1.7, y * 1.3) for x in range(60) for y in range(60)]
 
     def inside(x, y, corners):
