@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tessera.operators import ranges as R
 from tessera.operators.lookups import wide_lookup
 from tessera.operators.quality import CheckFailed
 from tessera.plans.catalogue import catalogue
-from tessera.sources.layers import load_layer
+from tessera.sources.layers import LAYER_NAMES, load_layer
 from tessera.sources.tables import read_table
 from tessera.session import work_dir
 
@@ -118,9 +120,9 @@ def convert_typed_postcodes(spark: SparkSession, root: str, output_type: str = "
 def published_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Distinct postcodes lying in exactly one 2025 constituency, with its short code."""
     zones = load_layer(spark, root, "PARL25")
-    # Points named after a zone stand in for missing postcodes and are never published.
-    pts = read_table(spark, root, "postcode_points").join(
-        zones.df.select(F.col("id").alias("postcode")), "postcode", "left_anti")
+    # Points named after a zone of any layer stand in for missing postcodes and are never published.
+    names = reduce(DataFrame.unionByName, [load_layer(spark, root, layer).df.select(F.col("id").alias("postcode")) for layer in LAYER_NAMES])
+    pts = read_table(spark, root, "postcode_points").join(names, "postcode", "left_anti")
     lookup = wide_lookup(pts, [zones])
     per = lookup.groupBy("postcode").agg(
         F.count_distinct("parl25").alias("_zones"), F.max("parl25").alias("parl25"), F.count("*").alias("_rows")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import crosswalk as X
-from tessera.operators.quality import content_hash
+from tessera.operators.quality import content_hash, version_changes
+from tessera.operators.ranges import decode_ranges
 from tessera.plans.catalogue import build_zone_catalogue, catalogue, catalogue_checks
-from tessera.plans.converter import publish_postcode_lookup
+from tessera.plans.converter import convert_postcodes, publish_postcode_lookup, published_lookup
 from tessera.plans.crosswalks import DEFAULT_PAIRS, build_combined_crosswalks
 from tessera.plans.io import CSV_TEXT
 from tessera.session import work_dir
@@ -74,6 +75,13 @@ def diff_catalogue_versions(spark: SparkSession, root: str, output: str | None =
     return changes
 
 
+def diff_postcode_lookup_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Postcodes whose constituency differs between the range index in use, built from earlier boundaries, and today's lookup."""
+    today = published_lookup(spark, root)
+    earlier = convert_postcodes(today.select("postcode"), decode_ranges(read_table(spark, root, "range_index")), None, "postcode")
+    return version_changes(earlier.select("postcode", F.col("value").alias("short_code")), today, ["postcode"])
+
+
 def publish_resource(df: DataFrame, name: str, base: str) -> tuple[DataFrame, tuple[str, str]]:
     """Write one resource as Parquet and headed CSV; its field descriptions and content hash, taken from what was written."""
     spark = df.sparkSession

@@ -1,7 +1,15 @@
 """Changes between catalogue releases, successors, carried-over electorates and lookups without gaps."""
 
+import os
+from functools import reduce
+
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.operators import lookups as L
+from tessera.operators.quality import version_changes
+from tessera.plans.converter import published_lookup
 from tessera.plans.io import check_same_rows, read_written, write_table
 from tessera.plans.lookups import stand_ins
 from tessera.plans.releases import catalogue_changes, publish_resource
@@ -29,6 +37,34 @@ def test_every_kind_of_catalogue_change(spark):
     }
 
 
+@pytest.mark.parametrize("ranges", [1, 4096])
+def test_every_difference_between_two_tables(spark, ranges):
+    same = [(k, "same", 1.5, "x", 0) for k in range(100, 200)]
+    old = [(1, "a", 1.0, "x", 0), (1, "b", 2.0, None, 0), (2, "a", 3.0, "x", 0), (None, "a", 4.0, "x", 0), (3, "a", 1.0, "x", 0), (4, "a", 1.0, "x", 0)]
+    new = [(1, "a", 1.0, "x", 9), (1, "b", 2.5, "", 9), (None, "a", 4.0, "y", 9), (5, None, 0.0, "x", 9), (3, "a", 1.0, "x", 9), (3, "a", 7.0, "x", 9), (4, "a", 1.0, "x", 9)]
+    before = spark.createDataFrame([*same, *old], "zone int, part string, share double, note string, gone int")
+    after = spark.createDataFrame([*new, *same], "zone long, part string, share double, note string, come int")
+    assert sorted(map(repr, map(tuple, version_changes(before, after, ["zone", "part"], ranges).collect()))) == sorted(map(repr, [
+        ("field_added", None, None, "come", None, None), ("field_removed", None, None, "gone", None, None),
+        ("value_changed", 1, "b", "share", "2.0", "2.5"), ("value_changed", 1, "b", "note", None, ""), ("value_changed", None, "a", "note", "x", "y"),
+        ("row_removed", 2, "a", None, None, None), ("row_added", 5, None, None, None, None), ("key_repeated", 3, "a", None, "1", "2"),
+    ]))
+    assert version_changes(after, after, ["zone", "part"], ranges).count() == 0
+
+
+def test_stand_ins_are_not_published(spark, small, tmp_path):
+    for table in os.listdir(small):
+        if not table.startswith("postcode_points"):
+            os.symlink(os.path.join(small, table), tmp_path / table)
+    points = spark.read.parquet(os.path.join(small, "postcode_points.parquet"))
+    zone = spark.read.parquet(os.path.join(small, "boundary_layers.parquet")).where("layer = 'LAD23'").first().zone_code
+    area = spark.read.parquet(os.path.join(small, "small_areas.parquet")).first().area_code
+    place = points.where("eastings > 0 AND eastings % 1000 <> 0").limit(1)
+    extra = [place.withColumn("postcode", F.lit(name)) for name in (zone, area, "ZZ9 9ZZ")]
+    reduce(DataFrame.unionByName, [place, *extra]).write.parquet(str(tmp_path / "postcode_points.parquet"))
+    assert {row.postcode.replace(" ", "") for row in published_lookup(spark, str(tmp_path)).collect()} - {place.first().postcode.replace(" ", "")} == {"ZZ99ZZ"}
+
+
 SHARES = "a string, b string, percentage_overlap_pop double, overlap_pop double"
 
 
