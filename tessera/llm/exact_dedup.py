@@ -15,13 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.session import cut_lineage
-
-# Entries live in RocksDB.  Between runs they lie in the shared folder only, not on the disks of executors.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
-}
+from tessera.session import cut_lineage, state_on_disk
 
 
 def sha256(text: Column) -> Column:
@@ -54,15 +48,9 @@ def remember_texts(
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{store}/entries/batch={batch}")
 
-    before = {key: spark.conf.get(key) for key in _STATE_STORE}
-    for key, value in _STATE_STORE.items():
-        spark.conf.set(key, value)
-    try:
+    with state_on_disk(spark):
         stream = entries.writeStream.outputMode("update").option("checkpointLocation", f"{store}/progress").trigger(availableNow=True)
         stream.foreachBatch(write).start().awaitTermination()
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
     # An entry that changed in several batches counts as it was last.
     written = spark.read.parquet(f"{store}/entries").groupBy("digest").agg(F.max("group_size").alias("group_size"), F.max_by("keep", "group_size").alias("keep"))
     return written.select("digest", "group_size", *_kept_copy())
