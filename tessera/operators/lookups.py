@@ -18,6 +18,9 @@ from tessera.model import GRID_SRID, Geography
 from tessera.operators.spatial_join import DEFAULT_CELL, zone_hits
 from tessera.session import cut_lineage
 
+# Most rows that one combination of a merged lookup writes in one go.
+PIECE = 4096
+
 
 def make_points(points: DataFrame, x_col: str = "eastings", y_col: str = "northings", srid: int = GRID_SRID) -> DataFrame:
     """``postcode, x, y, srid``: coordinates as doubles, NULL kept, one row per input row."""
@@ -82,15 +85,33 @@ def combine_hits(hits: DataFrame, aliases: list[str]) -> DataFrame:
 
 
 def merge_lookups(lookups: list[DataFrame], key: str = "postcode") -> DataFrame:
-    """N-way full outer join on ``key``; repeated keys multiply, NULL keys never match."""
+    """N-way full outer join on ``key``; repeated keys multiply, NULL keys never match.
+
+    Equal rows of a lookup are counted before they move, so a key that holds a
+    large part of all rows arrives as its few different rows.  All lookups then
+    meet in one grouping.  Combinations that stand for many rows are cut into
+    pieces, which are spread over all tasks before the rows are written out.
+    """
     if not lookups:
         raise ValueError("merge_lookups needs at least one lookup")
-
-    def merge(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = left.alias("l").join(right.alias("r"), F.col(f"l.{key}") == F.col(f"r.{key}"), "full")
-        others = [F.col(f"l.{c}") for c in left.columns if c != key] + [
-            F.col(f"r.{c}") for c in right.columns if c != key
-        ]
-        return joined.select(F.coalesce(F.col(f"l.{key}"), F.col(f"r.{key}")).alias(key), *others)
-
-    return reduce(merge, lookups)
+    sides = range(len(lookups))
+    others = [[c for c in lookup.columns if c != key] for lookup in lookups]
+
+    def counted(k: int) -> DataFrame:
+        names = [F.col(c).alias(f"_c{n}") for n, c in enumerate(others[k])]
+        rows = lookups[k].groupBy(F.col(key).alias("_key"), *names).agg(F.count("*").alias("_copies"))
+        row = F.struct(*[f"_c{n}" for n in range(len(names))], "_copies").alias(f"_{k}")
+        # Rows without a key meet only rows of their own lookup, which never multiply each other.
+        return rows.select("_key", F.when(F.col("_key").isNull(), F.lit(k)).alias("_alone"), row)
+
+    tagged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(counted, sides))
+    merged = tagged.groupBy("_key", "_alone").agg(*[F.collect_list(f"_{k}").alias(f"_{k}") for k in sides])
+    for k in sides:
+        merged = merged.withColumn(f"_{k}", F.explode_outer(f"_{k}"))
+    copies = reduce(lambda a, b: a * b, [F.coalesce(f"_{k}._copies", F.lit(1).cast("long")) for k in sides])
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(PIECE).cast("long")))
+    pieces = merged.withColumn("_copies", copies).withColumn("_start", starts)
+    spread = pieces.repartition(int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions")), *pieces.columns)
+    repeats = F.explode(F.array_repeat(F.lit(0), F.least(F.col("_copies") - F.col("_start"), F.lit(PIECE)).cast("int")))
+    columns = [F.col(f"_{k}._c{n}").alias(c) for k in sides for n, c in enumerate(others[k])]
+    return spread.withColumn("_row", repeats).select(F.col("_key").alias(key), *columns)

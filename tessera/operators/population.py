@@ -79,3 +79,31 @@ def population_overlap(pairs: DataFrame) -> DataFrame:
         F.col("population").alias("overlap_pop"),
         "original_pop",
     )
+
+
+def population_counts(lookup: DataFrame, a: str, b: str, small: str = "sa") -> DataFrame:
+    """``small, a, b, rows, postcodes``: all that the population of zone pairs needs to know of a lookup.
+
+    ``rows`` counts lookup rows.  ``postcodes`` counts each postcode once per
+    small area, under the first of its zone pairs, so it adds up to the
+    distinct postcodes of the area.  Both are sums over postcodes: what changed
+    postcodes held can be taken out and what they hold now put in.
+    """
+    pairs = F.array_sort(F.collect_set(F.struct(F.col(a).alias("a"), F.col(b).alias("b"))))
+    placed = lookup.where(F.col(small).isNotNull()).groupBy("postcode", F.col(small).alias("small")).agg(pairs.alias("_pairs"))
+    rows = placed.select("small", F.posexplode("_pairs").alias("_n", "_pair"))
+    return rows.groupBy("small", "_pair.a", "_pair.b").agg(F.count("*").alias("rows"), F.count_if(F.col("_n") == 0).alias("postcodes"))
+
+
+def update_counts(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """``counts`` once the postcodes counted in ``before`` hold what is counted in ``after``."""
+    out = before.withColumns({"rows": -F.col("rows"), "postcodes": -F.col("postcodes")})
+    summed = counts.unionByName(out).unionByName(after).groupBy("small", "a", "b").agg(F.sum("rows").alias("rows"), F.sum("postcodes").alias("postcodes"))
+    return summed.where("rows <> 0")
+
+
+def pair_population_from_counts(counts: DataFrame, population: DataFrame) -> DataFrame:
+    """``a, b, population`` per zone pair, equal to ``pair_population`` over the lookup that was counted."""
+    postcodes = counts.groupBy(F.col("small").alias("area_code")).agg(F.sum("postcodes").alias("postcodes"))
+    weighted = counts.join(point_weights(postcodes, population), F.col("small") == F.col("area_code"))
+    return weighted.groupBy("a", "b").agg(F.sum(F.col("rows") * F.col("weight")).alias("population"))

@@ -117,13 +117,12 @@ def convert_typed_postcodes(spark: SparkSession, root: str, output_type: str = "
     return convert_postcodes(typed, ranges, attrs).select("request_id", "raw_text", "value")
 
 
-def published_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct postcodes lying in exactly one 2025 constituency, with its short code."""
+def published_codes(spark: SparkSession, root: str, points: DataFrame) -> DataFrame:
+    """Distinct postcodes of ``points`` lying in exactly one 2025 constituency, with its short code."""
     zones = load_layer(spark, root, "PARL25")
     # Points named after a zone of any layer stand in for missing postcodes and are never published.
     names = reduce(DataFrame.unionByName, [load_layer(spark, root, layer).df.select(F.col("id").alias("postcode")) for layer in LAYER_NAMES])
-    pts = read_table(spark, root, "postcode_points").join(names, "postcode", "left_anti")
-    lookup = wide_lookup(pts, [zones])
+    lookup = wide_lookup(points.join(names, "postcode", "left_anti"), [zones])
     per = lookup.groupBy("postcode").agg(
         F.count_distinct("parl25").alias("_zones"), F.max("parl25").alias("parl25"), F.count("*").alias("_rows")
     )
@@ -134,6 +133,34 @@ def published_lookup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def published_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The postcode to short code table over all postcode points."""
+    return published_codes(spark, root, read_table(spark, root, "postcode_points"))
+
+
+def resolve_prefixes(typed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``clean, requests, postcodes, constituencies, short_code`` of typed texts with which known postcodes begin.
+
+    ``typed`` holds ``request_id, raw_text``, ``lookup`` holds ``postcode,
+    short_code``.  Every known postcode is counted once under each of its
+    beginnings, so texts meet finished counts and never the postcodes.
+    """
+    clean, status = clean_postcode(F.col("raw_text")), screen_status(F.col("raw_text"))
+    texts = typed.where((status == "malformed") & (clean != "") & ~is_excluded(clean))
+    texts = texts.groupBy(clean.alias("clean")).agg(F.count_distinct("request_id").alias("requests"))
+    known = lookup.select("short_code", F.regexp_replace("postcode", " ", "").alias("_p")).where("_p <> ''")
+    beginnings = known.select("short_code", F.explode(F.transform(F.sequence(F.lit(1), F.length("_p")), lambda n: F.substring(F.col("_p"), F.lit(1), n))).alias("clean"))
+    counted = beginnings.groupBy("clean", "short_code").agg(F.count("*").alias("postcodes"))
+    met = counted.groupBy("clean").agg(F.sum("postcodes").alias("postcodes"), F.count("*").alias("constituencies"), F.min("short_code").alias("_code"))
+    found = texts.join(met, "clean")
+    return found.select("clean", "requests", "postcodes", "constituencies", F.when(F.col("constituencies") == 1, F.col("_code")).alias("short_code"))
+
+
+def resolve_partial_postcodes(spark: SparkSession, root: str) -> DataFrame:
+    """Constituency of typed texts that are only the beginning of a postcode, where all postcodes that begin so share it."""
+    return resolve_prefixes(typed_postcodes(spark, root), published_lookup(spark, root))
+
+
 def lookup_keys(lookup: DataFrame) -> DataFrame:
     """Base-36 key of each published postcode; NULL unless it is 1-7 letters or digits."""
     c = F.regexp_replace("postcode", " ", "")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import crosswalk as X
-from tessera.operators.quality import content_hash, version_changes
+from tessera.operators.quality import distinct_counts, row_digest_sum, version_changes
 from tessera.operators.ranges import decode_ranges
 from tessera.plans.catalogue import build_zone_catalogue, catalogue, catalogue_checks
 from tessera.plans.converter import convert_postcodes, publish_postcode_lookup, published_lookup
@@ -90,17 +90,13 @@ def publish_resource(df: DataFrame, name: str, base: str) -> tuple[DataFrame, tu
     written = spark.read.parquet(path)
     flat = [F.to_json(c).alias(c) if isinstance(written.schema[c].dataType, (T.ArrayType, T.StructType)) else F.col(c) for c in written.columns]
     written.select(*flat).write.mode("overwrite").options(header=True, **CSV_TEXT).csv(f"{base}/{name}.csv")
-    stats = written.agg(F.count("*").alias("rows"), *[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(written.columns)])
-    fields = F.array(*[
-        F.struct(
-            F.lit(c).alias("field"), F.lit(i + 1).alias("position"),
-            F.lit("number" if isinstance(written.schema[c].dataType, T.NumericType) else "string").alias("type"),
-            F.col("rows").alias("row_count"), (F.col(f"d{i}") == F.col("rows")).alias("is_unique"),
-        )
-        for i, c in enumerate(written.columns)
-    ])
-    described = stats.select(F.lit(name).alias("resource"), F.explode(fields).alias("f")).select("resource", "f.*")
-    return described, (name, content_hash(written))
+    distinct, stats = distinct_counts(written, F.count("*").alias("rows"), row_digest_sum(written).alias("hash"))
+    fields = [
+        (name, c, i, "number" if isinstance(written.schema[c].dataType, T.NumericType) else "string", stats["rows"], distinct[c] == stats["rows"])
+        for i, c in enumerate(written.columns, 1)
+    ]
+    described = spark.createDataFrame(fields, "resource string, field string, position int, type string, row_count long, is_unique boolean")
+    return described, (name, stats["hash"])
 
 
 def publish_release(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
