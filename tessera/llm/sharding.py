@@ -1,14 +1,17 @@
 """Dealing documents into shards of equal size while equal texts stay together.
 
 Groups of equal texts are indivisible items for best-fit-decreasing bin
-packing.  Groups that matter for the balance are packed one by one; the many
-small ones are first gathered into parcels by the hash of their text.  Both
-lists are bounded by parameters, so the packing itself is a small job on the
-driver whatever the size of the corpus, and no text is ever shuffled.
+packing.  Spark sorts and numbers the groups by size and counts how many have
+each size; the packing sees those counts only, and places whole runs of equal
+groups at once.  It is a small job on the driver: n different sizes take more
+than n²/2 bytes of text, so even 100 TB hold fewer than 15 million, and usual
+corpora some thousands.  No text is ever shuffled.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from itertools import accumulate
 from random import Random
 
 from pyspark.sql import DataFrame, Window
@@ -16,10 +19,6 @@ from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
-# Parcels of small groups, and the share of a shard from which a group is packed by itself.
-PARCELS = 8192
-LARGE_PER_SHARD = 1024
-
 
 class CapacityTree:
     """Open bins ordered by remaining capacity, as a treap: a search tree that random priorities keep balanced."""
@@ -64,42 +63,71 @@ class CapacityTree:
         return best
 
 
-def pack_best_fit(sizes: list[int], capacity: int) -> list[int]:
-    """Bin number of each item; items come largest first and enter the tightest bin that holds them.
+def pack_best_fit(runs: list[tuple[int, int]], capacity: int) -> list[tuple[int, int, int]]:
+    """``(size, items, bin)`` for runs ``(size, items)`` of equal items, largest first, in the same order.
 
-    An item above the capacity gets a bin of its own.
+    Every item enters the tightest bin that holds it, and one above the capacity
+    a bin of its own.  A bin that took an item is still the tightest for the
+    next of that size, so it takes as many of the run as fit.
     """
-    bins, tree, opened = [0] * len(sizes), CapacityTree(), 0
-    for item in sorted(range(len(sizes)), key=lambda k: (-sizes[k], k)):
-        remaining, number = tree.take_tightest(sizes[item]) or (max(capacity, sizes[item]), opened)
-        opened = max(opened, number + 1)
-        bins[item] = number
-        tree.add(remaining - sizes[item], number)
-    return bins
+    placed, tree, opened = [], CapacityTree(), 0
+    for size, items in runs:
+        while items:
+            remaining, number = tree.take_tightest(size) or (max(capacity, size), opened)
+            opened = max(opened, number + 1)
+            fit = min(items, remaining // size)
+            placed.append((size, fit, number))
+            tree.add(remaining - fit * size, number)
+            items -= fit
+    return placed
 
 
-def pack_into(sizes: list[int], shards: int) -> list[int]:
-    """Bin numbers below ``shards`` with the smallest capacity that needs no further bin.
+def pack_into(runs: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Bins below ``shards`` as from ``pack_best_fit``, with the smallest capacity that needs no further bin.
 
     Items above the fair share take a shard each before the others are packed.
     """
-    bins: dict[int, int] = {}
-    rest = sorted(range(len(sizes)), key=lambda k: (-sizes[k], k))
-    left = sum(sizes)
-    while len(rest) > 1 and shards - len(bins) > 1 and sizes[rest[0]] * (shards - len(bins)) > left:
-        item = rest.pop(0)
-        bins[item], left = len(bins), left - sizes[item]
-    used, free = len(bins), shards - len(bins)
-    kept = [sizes[k] for k in rest]
-    low, high = -(-left // free), -(-left // free) + max(kept, default=0)
+    rest, alone = deque(runs), []
+    left = sum(size * items for size, items in runs)
+    while rest and shards - len(alone) > 1 and rest[0][0] * (shards - len(alone)) > left:
+        size, items = rest.popleft()
+        alone.append((size, 1, len(alone)))
+        left -= size
+        if items > 1:
+            rest.appendleft((size, items - 1))
+    free = shards - len(alone)
+    low = -(-left // free)
+    high = low + (rest[0][0] if rest else 0)
     while low < high:
         middle = (low + high) // 2
-        if max(pack_best_fit(kept, middle), default=0) < free:
+        if max((number for _, _, number in pack_best_fit(rest, middle)), default=0) < free:
             high = middle
         else:
             low = middle + 1
-    bins |= {item: used + number for item, number in zip(rest, pack_best_fit(kept, low))}
-    return [bins[k] for k in range(len(sizes))]
+    return alone + [(size, items, len(alone) + number) for size, items, number in pack_best_fit(rest, low)]
+
+
+def deal_groups(groups: DataFrame, shards: int) -> DataFrame:
+    """``groups`` (key, text_crc32, size, bytes) with the ``shard`` of each."""
+    spark = groups.sparkSession
+    order = [F.desc("bytes"), F.asc("key"), F.asc("text_crc32"), F.asc("size")]
+    ranked = cut_lineage(groups.repartitionByRange(*order).sortWithinPartitions(*order))
+    ranked = ranked.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id().bitwiseAND(2**33 - 1)})
+    tasks = sorted(ranked.groupBy("task").count().collect())
+    first_ranks = [0, *accumulate(count for _, count in tasks)]
+    offsets = spark.createDataFrame([(task, first) for (task, _), first in zip(tasks, first_ranks)], "task int, first_rank long")
+    runs = sorted(map(tuple, ranked.groupBy("bytes").count().collect()), reverse=True)
+    pieces = pack_into(runs, shards)
+    # Each size knows the ranks at which its groups change to the next shard.
+    ends: dict[int, tuple[list[int], list[int]]] = {}
+    for (size, _, number), end in zip(pieces, accumulate(items for _, items, _ in pieces)):
+        of_size = ends.setdefault(size, ([], []))
+        of_size[0].append(end)
+        of_size[1].append(number)
+    places = spark.createDataFrame([(size, *lists) for size, lists in ends.items()], "bytes long, ends array<long>, shards array<int>")
+    rank = F.col("first_rank") + F.col("row")
+    passed = F.size(F.filter("ends", lambda end: end <= rank))
+    return ranked.join(F.broadcast(offsets), "task").join(places, "bytes").select("key", "text_crc32", "size", F.get("shards", passed).alias("shard"))
 
 
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -107,32 +135,14 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     ``size`` is the text's UTF-8 bytes plus one; a NULL text counts as empty.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    key = F.xxhash64(text)
     ledger = cut_lineage(
-        docs.select("doc_id", (F.octet_length(text) + F.lit(1).cast("long")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), key.alias("key"))
+        docs.select("doc_id", (F.octet_length(text) + F.lit(1).cast("long")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"))
     )
     identity = ["key", "text_crc32", "size"]
     groups = ledger.groupBy(*identity).agg(F.sum("size").alias("bytes"))
-    total = groups.agg(F.sum("bytes")).first()[0] or 0
-    limit = total // (shards * LARGE_PER_SHARD)
-    large = groups.where(F.col("bytes") > limit).collect()
-    parcel = F.pmod("key", F.lit(PARCELS)).cast("int")
-    parcels = groups.where(F.col("bytes") <= limit).groupBy(parcel.alias("parcel")).agg(F.sum("bytes").alias("bytes")).collect()
-    large.sort(key=lambda row: tuple(row))
-    parcels.sort(key=lambda row: row.parcel)
-    bins = pack_into([row.bytes for row in [*large, *parcels]], shards)
-    own = spark.createDataFrame(
-        [(row.key, row.text_crc32, row.size, number) for row, number in zip(large, bins)], "key long, text_crc32 long, size long, own_shard int"
-    )
-    shared = spark.createDataFrame([(row.parcel, number) for row, number in zip(parcels, bins[len(large) :])], "parcel int, parcel_shard int")
-    dealt = (
-        ledger.withColumns({"parcel": parcel, "task": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
-        .join(F.broadcast(own), identity, "left")
-        .join(F.broadcast(shared), "parcel", "left")
-        .withColumn("shard", F.coalesce("own_shard", "parcel_shard"))
-    )
+    rows = ledger.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+    dealt = rows.join(deal_groups(groups, shards), identity)
     counts = dealt.groupBy("shard", "task").count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("shard", "task", F.coalesce(earlier, F.lit(0)).alias("first_slot"))

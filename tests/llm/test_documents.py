@@ -3,6 +3,7 @@
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,13 +192,52 @@ def test_licence_scan_of_a_million_blank_lines(documents, spark):
     assert row.notice_ids == ["MIT"] and time.monotonic() - began < 5
 
 
+def runs(sizes):
+    return sorted(Counter(sizes).items(), reverse=True)
+
+
+def bins(placed):
+    """Bin of each item, largest first."""
+    return [number for _, items, number in placed for _ in range(items)]
+
+
 def test_best_fit_takes_the_tightest_bin():
-    assert sharding.pack_best_fit([6, 5, 4, 3, 2], 10) == [0, 1, 0, 1, 1]
-    assert sharding.pack_best_fit([12, 1], 10) == [0, 1]
+    assert bins(sharding.pack_best_fit(runs([6, 5, 4, 3, 2]), 10)) == [0, 1, 0, 1, 1]
+    assert bins(sharding.pack_best_fit(runs([12, 1]), 10)) == [0, 1]
     sizes = [random.Random(k).randint(1, 100) for k in range(500)]
-    totals = [sum(s for s, b in zip(sizes, sharding.pack_into(sizes, 8)) if b == k) for k in range(8)]
-    assert max(totals) - min(totals) <= 8
-    assert set(sharding.pack_into([1000, *sizes[:5]], 2)) == {0, 1}
+    packed = sharding.pack_into(runs(sizes), 8)
+    totals = [sum(size * items for size, items, number in packed if number == k) for k in range(8)]
+    assert max(totals) - min(totals) <= 8 and sum(totals) == sum(sizes)
+    assert set(bins(sharding.pack_into(runs([1000, *sizes[:5]]), 2))) == {0, 1}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_runs_are_packed_like_single_items(seed):
+    chance = random.Random(seed)
+    sizes = sorted((chance.choice([1, 2, 3, 5, 8, 13, 40]) for _ in range(200)), reverse=True)
+    capacity, left, expected = chance.randint(20, 90), [], []
+    for size in sizes:
+        fitting = [(free, k) for k, free in enumerate(left) if free >= size]
+        if not fitting:
+            left.append(max(capacity, size))
+        k = min(fitting)[1] if fitting else len(left) - 1
+        left[k] -= size
+        expected.append(k)
+    assert bins(sharding.pack_best_fit(runs(sizes), capacity)) == expected
+
+
+def test_every_group_lies_where_it_was_packed(documents):
+    texts = ["x" * (k % 17) + str(k) for k in range(400)] + ["copy"] * 300
+    rows = sharding.shard_documents(documents(texts).repartition(7), shards=5).collect()
+    sizes = Counter()
+    for row in rows:
+        sizes[texts[row.doc_id - 1]] += row.size
+    found, packed = Counter(), Counter()
+    for text, shard in {(texts[row.doc_id - 1], row.shard) for row in rows}:
+        found[sizes[text], shard] += 1
+    for size, items, shard in sharding.pack_into(runs(sizes.values()), 5):
+        packed[size, shard] += items
+    assert found == packed
 
 
 def test_shards_keep_equal_texts_together(documents):
