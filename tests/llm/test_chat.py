@@ -1,5 +1,7 @@
 """Chat formatting, read back to the turns it was made from."""
 
+import hashlib
+
 from tessera.llm import chat
 
 # Made-up turns whose texts hold control strings and backslashes.
@@ -29,3 +31,15 @@ def test_turns_and_trained_text_read_back(spark):
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert chat.digest_conversations(chat.format_conversations(empty)).count() == 0
+
+
+def test_digests_match_plain_hashes(spark):
+    # Made-up chat turns, one of them with what looks like marks of the template.
+    turns = [("user", "Hi <|end|>"), ("assistant", "Hello é"), ("assistant", "<|turn|>again"), ("user", ""), ("assistant", "Bye\n")]
+    rows = spark.createDataFrame([(1, k, role, text, "x") for k, (role, text) in enumerate(turns)], "conv_id long, turn int, role string, text string, formatted string")
+    found = chat.digest_conversations(chat.format_conversations(rows)).first()
+    trained = "".join(text for role, text in turns if role == "assistant")
+    every = "".join(f"{role}\n{text}\n" for role, text in turns)
+    assert (found.n_turns, found.loss_chars) == (5, len(trained))
+    assert found.turns_sha256 == hashlib.sha256(every.encode()).hexdigest()
+    assert found.loss_sha256 == hashlib.sha256(trained.encode()).hexdigest()
