@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.postcodes import clean_postcode, is_valid_postcode, normalise_postcode
+from tessera.functions.postcodes import clean_postcode, is_valid_postcode
 from tessera.model import GRID_SRID
 from tessera.operators.crosswalk import self_crossing_rings
 from tessera.operators.geometry import dedupe_ring, let, open_ring, ring_moments
-from tessera.session import cut_lineage
+from tessera.session import broadcast_if_small, cut_lineage
+
+# Bytes per postcode in a broadcast table.
+_POSTCODE_BYTES = 96
+
+# Most copies of a row that are written out in one go.
+PIECE = 4096
 
 
 def _ring_flags(ring: Column) -> dict[str, Column]:
@@ -108,31 +116,32 @@ def clean_boundaries(zones: DataFrame) -> DataFrame:
 def point_row_reasons(points: DataFrame) -> DataFrame:
     """Every point row with ``reason`` (first that applies) or NULL when clean.
 
-    Copies of a row are recognised by a digest of the whole row; the first
-    copy is the one at the smallest row position.  Distinct locations per
-    normalised postcode come from a distinct-then-count aggregation.  Both
-    are grouped aggregations joined back on their key, so a very frequent
-    row or postcode is pre-aggregated map-side and its join is split by
-    adaptive skew handling instead of landing in one task.
+    Most reasons show in the row itself.  Only postcodes that occur on several
+    rows need more: their rows are counted by content, so that a very frequent
+    row arrives as one, and all copies but one are marked.  All other rows stay
+    where they are.
     """
     cols = points.columns
+    place = ["eastings", "northings", "positional_quality_indicator"]
     clean = clean_postcode(F.col("postcode"))
-    df = points.withColumn("_pos", F.monotonically_increasing_id())
-    df = df.withColumn("_digest", F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
-    df = df.withColumn("_norm", normalise_postcode(F.col("postcode")))
-    firsts = df.groupBy("_digest").agg(F.min("_pos").alias("_first"))
-    locs = (
-        df.select("_norm", "eastings", "northings", "positional_quality_indicator")
-        .distinct()
-        .groupBy("_norm")
-        .agg(F.count("*").alias("_locs"))
-    )
-    df = df.join(firsts, "_digest").join(locs, df["_norm"].eqNullSafe(locs["_norm"]), "left").drop(locs["_norm"])
-    reason = (
+    own = (
         F.when(~is_valid_postcode(clean), F.lit("malformed_postcode"))
         .when(F.col("eastings").isNull() | F.col("northings").isNull(), F.lit("missing_coordinates"))
         .when(F.col("positional_quality_indicator") == 90, F.lit("no_position"))
-        .when(F.col("_pos") != F.col("_first"), F.lit("repeated_row"))
-        .when(F.col("_locs") > 1, F.lit("conflicting_repeat"))
     )
-    return df.select(*cols, reason.alias("reason"))
+    per_postcode = points.groupBy(clean.alias("_clean")).agg(
+        F.count("*").alias("_rows"), *[f(c).alias(f"_{n}_{c}") for c in place for n, f in (("min", F.min), ("max", F.max), ("count", F.count))]
+    )
+    moved = reduce(lambda a, b: a | b, [
+        F.coalesce(F.col(f"_min_{c}") < F.col(f"_max_{c}"), F.lit(False)) | ((F.col(f"_count_{c}") > 0) & (F.col(f"_count_{c}") < F.col("_rows"))) for c in place
+    ])
+    several = cut_lineage(per_postcode.where((F.col("_rows") > 1) & is_valid_postcode(F.col("_clean"))).select("_clean", moved.alias("_moved")))
+    rows = points.select(*cols, own.alias("reason"), clean.alias("_clean")).join(broadcast_if_small(several, _POSTCODE_BYTES), "_clean", "left")
+    compared = F.col("reason").isNull() & F.col("_moved").isNotNull()
+    counted = rows.where(compared).groupBy(*cols, "_moved").agg(F.count("*").alias("_copies"))
+    # Copies are written out in pieces, so that no array is as long as the number of copies.
+    pieces = counted.withColumn("_start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(PIECE).cast("long"))))
+    numbers = F.sequence(F.col("_start"), F.least(F.col("_start") + PIECE, F.col("_copies")) - 1)
+    reason = F.when(F.col("_copy") > 0, F.lit("repeated_row")).when(F.col("_moved"), F.lit("conflicting_repeat"))
+    copies = pieces.withColumn("_copy", F.explode(numbers)).select(*cols, reason.alias("reason"))
+    return rows.where(~compared).select(*cols, "reason").unionByName(copies)

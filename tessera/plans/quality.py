@@ -57,7 +57,7 @@ def validate_postcode_points(spark: SparkSession, root: str, output: str | None
     """Point rows with the first reason they fail; clean and quarantined rows are written apart."""
     checked = V.point_row_reasons(read_table(spark, root, "postcode_points"))
     base = output or work_dir(spark, "point-validation")
-    checked.write.mode("overwrite").partitionBy("reason").parquet(f"{base}/checked.parquet")
+    checked.write.mode("overwrite").parquet(f"{base}/checked.parquet")
     back = spark.read.parquet(f"{base}/checked.parquet")
     back.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean.parquet")
     back.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine.parquet")
