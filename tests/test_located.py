@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from shapes import ring, zones
 from tessera.functions.postcodes import WHITESPACE, clean_postcode
 from tessera.operators import validation as V
-from tessera.operators.lookups import located_postcodes
+from tessera.operators.lookups import located_postcodes, with_layer_hits
+from tessera.operators.spatial_join import layer_hits
+from tessera.session import BROADCAST_LIMIT_KEY
 from tessera.sources.layers import read_boundaries
 
 
@@ -26,6 +28,33 @@ def test_every_postcode_is_located_in_one_row(spark):
     assert len(rows) == 5
 
 
+def test_points_are_located_in_all_layers_in_one_pass(spark):
+    layers = [read_boundaries(zones(spark, L=box(0, 10)), "id", alias) for alias in ("one", "two", "three")]
+    points = spark.range(20).selectExpr("id", "cast(id as double) AS x", "cast(5 as double) AS y")
+    plan = with_layer_hits(points, layers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Join" not in plan
+
+
+def test_large_and_small_indexes_find_the_same_zones(spark):
+    star = [[ring((0, 0), (9000, 2000), (18000, 0), (15000, 9000), (18000, 18000), (9000, 15000), (0, 18000), (3000, 9000)), ring((8000, 8000), (10000, 8000), (9000, 10000))]]
+    layer = zones(spark, star=star, box=[[ring((9000, 0), (40000, 0), (40000, 20000), (9000, 20000))]], tiny=[[ring((1, 1), (30, 1), (1, 30))]])
+    points = spark.range(21 * 42).selectExpr("cast(id % 42 * 1000 - 1000 as double) AS x", "cast(id div 42 * 1000 as double) AS y")
+    points = points.unionByName(spark.createDataFrame([(5.0, 5.0), (None, 5.0), (5.0, None), (float("nan"), 5.0)], "x double, y double"))
+
+    def found():
+        return Counter((str(r.x), str(r.y), tuple(sorted(r.hit))) for r in layer_hits(points, {"hit": layer}).collect())
+
+    small = found()
+    spark.conf.set(BROADCAST_LIMIT_KEY, "1")
+    try:
+        assert found() == small
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT_KEY)
+    # Inside two zones; in a hole and on an edge; without a position.
+    assert {("5.0", "5.0", ("star", "tiny")), ("9000.0", "9000.0", ()), ("None", "5.0", ()), ("nan", "5.0", ())} <= set(small)
+    assert {hit for *_, hit in small} == {(), ("star",), ("box",), ("box", "star"), ("star", "tiny")}
+
+
 def test_reasons_of_repeated_points(spark):
     many = V.PIECE + 5
     rows = [("A1 1AA", 10, 1, 1)] * many + [("A1 1AB", 10, 1, 1), ("A11AB", 10, 1, 1), ("A1 1AC", 10, 1, 1), ("A1 1AC", 20, 1, 1), ("A1 1AC", 20, 1, 1),
