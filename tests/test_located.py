@@ -55,6 +55,14 @@ def test_large_and_small_indexes_find_the_same_zones(spark):
     assert {hit for *_, hit in small} == {(), ("star",), ("box",), ("box", "star"), ("star", "tiny")}
 
 
+def test_postcodes_are_grouped_once(spark):
+    rows = spark.createDataFrame(POINTS, "postcode string, eastings long, northings long")
+    located = located_postcodes(rows, [read_boundaries(zones(spark, L=box(0, 10), R=box(10, 20)), "id", "side")])
+    # Jobs that read the located postcodes several times do not locate them again.
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "MapInArrow" not in plan
+
+
 def test_reasons_of_repeated_points(spark):
     many = V.PIECE + 5
     rows = [("A1 1AA", 10, 1, 1)] * many + [("A1 1AB", 10, 1, 1), ("A11AB", 10, 1, 1), ("A1 1AC", 10, 1, 1), ("A1 1AC", 20, 1, 1), ("A1 1AC", 20, 1, 1),
